@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.functions.dates import DEFAULT_AS_OF
 from bunkhouse.operators import checks, reports
-from bunkhouse.sources import feeds
+from bunkhouse.sources import feeds, landing
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -84,3 +84,37 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.violation_summary(checks.constraint_violations(*_feeds(spark, data_dir)))
+
+
+# Landing files.
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.spread_files(feeds.roster_files(spark, data_dir))
+
+
+def read_rooms_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_rooms(_landing(spark, data_dir), "json").select(
+        "load_id", "file_id", "id", "name"
+    )
+
+
+def read_students_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_students(_landing(spark, data_dir), "json")
+
+
+def read_rooms_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_rooms(_landing(spark, data_dir), "xml").select(
+        "load_id", "file_id", "id", "name"
+    )
+
+
+def read_students_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_students(_landing(spark, data_dir), "xml")
+
+
+def reject_malformed_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.rejected_files(_landing(spark, data_dir))
+
+
+def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.cast_xml_ids(_landing(spark, data_dir))
