@@ -9,12 +9,18 @@ DataFrame; jobs that store tables write under the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bunkhouse.functions.dates import DEFAULT_AS_OF
+from bunkhouse.functions.dates import DEFAULT_AS_OF, age_on
 from bunkhouse.operators import checks, reports
+from bunkhouse.plans import appends, batches, layouts, loads, refresh
+from bunkhouse.schema import STUDENT_FIELDS
+from bunkhouse.session import run_dir
 from bunkhouse.sources import feeds, landing
+from bunkhouse.streaming import deliveries
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -118,3 +124,148 @@ def reject_malformed_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.cast_xml_ids(_landing(spark, data_dir))
+
+
+def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_outcomes(_landing(spark, data_dir))
+
+
+def load_dataset(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
+    """One load's students joined to its rooms; by default the latest accepted load."""
+    files = _landing(spark, data_dir)
+    if load_id is None:
+        load_id = loads.latest_accepted_load(loads.load_outcomes(files))
+    if load_id is None:
+        return loads.load_dataset(files, -1).limit(0)
+    return loads.load_dataset(files, load_id)
+
+
+# Column expressions over the student feed.
+
+def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.conform_students(feeds.student_feed(spark, data_dir))
+
+
+def parse_birthday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.birthday_validity(feeds.student_feed(spark, data_dir))
+
+
+def student_ages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    students = feeds.conform_students(feeds.student_feed(spark, data_dir))
+    return students.select("id", "birthday", age_on(F.col("birthday"), as_of).alias("age"))
+
+
+def join_rooms_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.join_rooms_students(*_feeds(spark, data_dir))
+
+
+def room_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.room_name_groups(feeds.room_feed(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.table_row_counts(*_feeds(spark, data_dir))
+
+
+def format_report_lines(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, lines_path: str | None = None
+) -> DataFrame:
+    """Printed report lines; also written as text under ``lines_path`` (default: a run folder)."""
+    lines = reports.report_lines(feed_measures(spark, data_dir, as_of))
+    path = lines_path or run_dir(spark, "report_lines")
+    written = reports.write_lines(lines, path)
+    return written
+
+
+# Stored tables (written under the shared folder of the session).
+
+def refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "refresh")
+    return refresh.refresh_from_landing(
+        spark, _landing(spark, data_dir), f"{root}/tables", lines_path=f"{root}/report_lines"
+    )
+
+
+def validate_and_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, students = _feeds(spark, data_dir)
+    return refresh.validate_and_publish_feeds(spark, rooms, students, run_dir(spark, "feeds"))
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.append_accepted_loads(spark, _landing(spark, data_dir), run_dir(spark, "append"))
+
+
+def clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.clear_tables(spark, _landing(spark, data_dir), run_dir(spark, "clear"))
+
+
+def atomic_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.atomic_batch_load(spark, _landing(spark, data_dir), run_dir(spark, "atomic"))
+
+
+def write_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Validate the latest accepted load and write it over JDBC, rooms first.
+
+    Without ``url`` the tables go to an in-process Derby database private to
+    this run (no server).
+    """
+    url = url or f"jdbc:derby:memory:roster_{uuid.uuid4().hex[:12]};create=true"
+    return refresh.write_latest_to_jdbc(spark, _landing(spark, data_dir), url)
+
+
+def cluster_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, students = _feeds(spark, data_dir)
+    names = layouts.cluster_by_room(
+        spark, rooms, feeds.conform_students(students), run_dir(spark, "by_room")
+    )
+    return spark.table(names[1])
+
+
+def cluster_by_birthday(spark: SparkSession, data_dir: str) -> DataFrame:
+    students = feeds.conform_students(feeds.student_feed(spark, data_dir))
+    return layouts.cluster_by_birthday(students, run_dir(spark, "by_birthday"))
+
+
+# Student batches.
+
+def _apply_batches(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    return appends.apply_batches(
+        spark,
+        feeds.student_batches(spark, data_dir),
+        feeds.student_feed(spark, data_dir),
+        feeds.room_feed(spark, data_dir),
+        root,
+    )
+
+
+def append_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _apply_batches(spark, data_dir, run_dir(spark, "batches"))
+
+
+def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    statuses = batches.batch_statuses(
+        feeds.student_batches(spark, data_dir),
+        feeds.student_feed(spark, data_dir),
+        feeds.room_feed(spark, data_dir),
+    )
+    return batches.batch_outcomes(statuses)
+
+
+def stream_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = deliveries.apply_delivery_stream(
+        spark,
+        f"{data_dir.rstrip('/')}/student_batches.parquet",
+        feeds.student_feed(spark, data_dir),
+        feeds.room_feed(spark, data_dir),
+        run_dir(spark, "stream"),
+    )
+    return ledger.appended()
+
+
+def room_counts_after_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, students = _feeds(spark, data_dir)
+    statuses = batches.batch_statuses(feeds.student_batches(spark, data_dir), students, rooms)
+    appended = statuses.where(F.col("status") == "appended").select(*STUDENT_FIELDS)
+    all_students = students.select(*STUDENT_FIELDS).unionByName(appended)
+    measures = reports.room_measures(rooms, feeds.conform_students(all_students))
+    return reports.room_student_counts(measures)

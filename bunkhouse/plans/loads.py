@@ -23,7 +23,7 @@ def _name_ok(name: Column) -> Column:
     return name.isNotNull() & (trimmed_length(name) <= NAME_MAX_CHARS)
 
 
-def _load_flags(rooms: DataFrame, students: DataFrame) -> DataFrame:
+def record_flags(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Per load: ``bad_records`` (any broken rule) and the record counts."""
     room_rows = rooms.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("rooms"),
@@ -93,7 +93,7 @@ def load_outcomes(roster_files: DataFrame) -> DataFrame:
     )
     rooms = landing.read_rooms(roster_files)
     students = landing.read_students(roster_files)
-    flags = _load_flags(rooms, students)
+    flags = record_flags(rooms, students)
     joined = per_file.join(flags, "load_id", "left")
     accepted = (
         (F.col("_unreadable") == 0)
@@ -110,6 +110,17 @@ def load_outcomes(roster_files: DataFrame) -> DataFrame:
     )
 
 
+def fully_readable_loads(roster_files: DataFrame) -> DataFrame:
+    """``load_id`` of every load whose files the readers all accept."""
+    status = landing.file_status(roster_files)
+    return (
+        status.groupBy("load_id")
+        .agg(F.max(F.col("reason").isNotNull()).alias("_unreadable"))
+        .where(~F.col("_unreadable"))
+        .select("load_id")
+    )
+
+
 def arrival_order() -> list[Column]:
     """Loads are applied by their latest file arrival, then load_id."""
     return [F.col("received_at"), F.col("load_id")]
