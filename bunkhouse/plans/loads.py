@@ -106,7 +106,7 @@ def load_outcomes(roster_files: DataFrame) -> DataFrame:
         accepted.alias("accepted"),
         F.when(accepted, F.coalesce("rooms", F.lit(0))).cast("long").alias("rooms"),
         F.when(accepted, F.coalesce("students", F.lit(0))).cast("long").alias("students"),
-        "received_at",
+        F.col("received_at").cast("timestamp").alias("received_at"),
     )
 
 
