@@ -19,27 +19,25 @@ BIRTHDAY_TEXT = (
 DEFAULT_AS_OF = dt.date(2025, 2, 28)
 
 
-def _field(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, BIRTHDAY_TEXT, group).try_cast("int")
-
-
-def _birthday_timestamp(text: Column) -> tuple[Column, Column]:
-    year, month, day, hour, minute, second = (_field(text, g) for g in range(1, 7))
+def parse_birthday(text: Column) -> Column:
+    """Date part of a valid birthday text, else NULL.
+
+    One regular-expression match checks the shape; the fields are then taken
+    from a single split on the separators, and the date is built only from a
+    real calendar day with a time inside the day.
+    """
+    parts = F.split(text, r"[-T:.]")
+    year, month, day, hour, minute, second = (
+        F.try_element_at(parts, F.lit(i)).try_cast("int") for i in range(1, 7)
+    )
     in_range = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return text.rlike(BIRTHDAY_TEXT) & in_range, ts
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(BIRTHDAY_TEXT) & in_range, midnight.cast("date"))
 
 
 def birthday_is_valid(text: Column) -> Column:
     """True when the text is a valid birthday; NULL text is not valid."""
-    shape_ok, ts = _birthday_timestamp(text)
-    return F.coalesce(shape_ok & ts.isNotNull(), F.lit(False))
-
-
-def parse_birthday(text: Column) -> Column:
-    """Date part of a valid birthday text, else NULL."""
-    shape_ok, ts = _birthday_timestamp(text)
-    return F.when(shape_ok, ts.cast("date"))
+    return parse_birthday(text).isNotNull()
 
 
 def _month_day(d: Column) -> Column:
