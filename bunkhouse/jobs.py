@@ -127,17 +127,17 @@ def cast_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_outcomes(_landing(spark, data_dir))
+    return loads.load_outcomes(loads.parse_landing(_landing(spark, data_dir)))
 
 
 def load_dataset(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """One load's students joined to its rooms; by default the latest accepted load."""
-    files = _landing(spark, data_dir)
+    parsed = loads.parse_landing(_landing(spark, data_dir))
     if load_id is None:
-        load_id = loads.latest_accepted_load(loads.load_outcomes(files))
+        load_id = loads.latest_accepted_load(loads.load_outcomes(parsed))
     if load_id is None:
-        return loads.load_dataset(files, -1).limit(0)
-    return loads.load_dataset(files, load_id)
+        return loads.load_dataset(parsed, -1).limit(0)
+    return loads.load_dataset(parsed, load_id)
 
 
 # Column expressions over the student feed.

@@ -11,14 +11,43 @@ rooms compares distinct ``(load_id, room)`` pairs, never a hot room key.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.text import trimmed_length
 from bunkhouse.schema import NAME_MAX_CHARS, SEX_MAX_CHARS
+from bunkhouse.session import ensure_checkpoint_dir
 from bunkhouse.sources import landing
 
 
+@dataclass(frozen=True)
+class Landing:
+    """Landing files parsed once: every file's ``reason`` and the typed records."""
+
+    status: DataFrame
+    rooms: DataFrame
+    students: DataFrame
+
+
+def parse_landing(roster_files: DataFrame) -> Landing:
+    """Parse every landing file once and keep the result as a reliable checkpoint.
+
+    The load rules read the parsed files in several branches (file status,
+    per-load counts, key checks); the checkpoint in the shared folder lets them
+    all read one parse, and it cuts the lineage back to the raw text.
+    """
+    ensure_checkpoint_dir(roster_files.sparkSession)
+    parsed = {
+        kind: landing.parse_files(roster_files, kind).checkpoint() for kind in ("rooms", "students")
+    }
+    status = parsed["rooms"].select(*landing.FILE_COLUMNS, "reason").unionByName(
+        parsed["students"].select(*landing.FILE_COLUMNS, "reason")
+    )
+    return Landing(status, landing.records(parsed["rooms"]), landing.records(parsed["students"]))
+
+
 def _name_ok(name: Column) -> Column:
     return name.isNotNull() & (trimmed_length(name) <= NAME_MAX_CHARS)
 
@@ -78,22 +107,19 @@ def record_flags(rooms: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def load_outcomes(roster_files: DataFrame) -> DataFrame:
+def load_outcomes(parsed: Landing) -> DataFrame:
     """One row per load: ``load_id, format, accepted, rooms, students, received_at``.
 
     ``rooms`` and ``students`` are the record counts when accepted, else NULL;
     ``received_at`` is the latest arrival among the load's files.
     """
-    status = landing.file_status(roster_files)
-    per_file = status.groupBy("load_id").agg(
+    per_file = parsed.status.groupBy("load_id").agg(
         F.min("format").alias("format"),
         F.max("received_at").alias("received_at"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("_unreadable"),
         F.sum(F.when(F.col("kind") == "rooms", 1).otherwise(0)).alias("_room_files"),
     )
-    rooms = landing.read_rooms(roster_files)
-    students = landing.read_students(roster_files)
-    flags = record_flags(rooms, students)
+    flags = record_flags(parsed.rooms, parsed.students)
     joined = per_file.join(flags, "load_id", "left")
     accepted = (
         (F.col("_unreadable") == 0)
@@ -110,11 +136,10 @@ def load_outcomes(roster_files: DataFrame) -> DataFrame:
     )
 
 
-def fully_readable_loads(roster_files: DataFrame) -> DataFrame:
+def fully_readable_loads(parsed: Landing) -> DataFrame:
     """``load_id`` of every load whose files the readers all accept."""
-    status = landing.file_status(roster_files)
     return (
-        status.groupBy("load_id")
+        parsed.status.groupBy("load_id")
         .agg(F.max(F.col("reason").isNotNull()).alias("_unreadable"))
         .where(~F.col("_unreadable"))
         .select("load_id")
@@ -138,10 +163,9 @@ def latest_accepted_load(outcomes: DataFrame) -> int | None:
     return row[0]["load_id"] if row else None
 
 
-def load_tables(roster_files: DataFrame, load_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+def load_tables(parsed: Landing, load_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rooms and students of the given loads, in stored table shape plus load_id."""
-    rooms = landing.read_rooms(roster_files)
-    students = landing.read_students(roster_files)
+    rooms, students = parsed.rooms, parsed.students
     if load_ids is not None:
         rooms = rooms.where(F.col("load_id").isin(load_ids))
         students = students.where(F.col("load_id").isin(load_ids))
@@ -151,15 +175,16 @@ def load_tables(roster_files: DataFrame, load_ids: list[int] | None = None) -> t
     )
 
 
-def load_dataset(roster_files: DataFrame, load_id: int) -> DataFrame:
+def load_dataset(parsed: Landing, load_id: int) -> DataFrame:
     """One load's students joined to its rooms, the same whatever the file format.
 
     Empty when any file of the load is unreadable.  Columns: ``student_id,
     student_name, room_id, room_name, birthday, sex``.
     """
-    files = roster_files.where(F.col("load_id") == load_id)
-    unreadable = landing.file_status(files).where(F.col("reason").isNotNull()).select("load_id")
-    rooms, students = load_tables(files)
+    unreadable = parsed.status.where(
+        (F.col("load_id") == load_id) & F.col("reason").isNotNull()
+    ).select("load_id")
+    rooms, students = load_tables(parsed, [load_id])
     students = students.join(unreadable, "load_id", "left_anti")
     r = rooms.select(F.col("id").alias("_rid"), F.col("name").alias("room_name"))
     return students.join(r, students.room_id == r._rid, "inner").select(

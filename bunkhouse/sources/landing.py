@@ -11,6 +11,12 @@ A file is readable when it parses, has the expected shape, every record holds
 every field (keys in exact lower case), ids and rooms are integers within 32
 signed bits and, for students, every birthday is valid text.  An unreadable
 file gives no records and one ``reason`` code; other files are unaffected.
+
+The parse is a chain of projections, each computed once per record: raw
+fields with presence flags, typed values, the record's first failing rule,
+then the file's reason and its records.  An unreadable file carries NULL
+records, which the record reader drops after the explode, so no filter
+evaluates the rules again.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.dates import birthday_is_valid, parse_birthday
+from bunkhouse.functions.dates import parse_birthday
 from bunkhouse.functions.ids import INT_TEXT, int_from_text
 from bunkhouse.schema import ROOM_FIELDS, STUDENT_FIELDS
 
@@ -30,73 +36,102 @@ def _fields(kind: str) -> tuple[str, ...]:
     return ROOM_FIELDS if kind == "rooms" else STUDENT_FIELDS
 
 
-def _int_reason(field: str, text: Column) -> Column:
+def _typed(kind: str, raw: Column) -> Column:
+    """A raw record (flags ``p_<field>`` and texts) with ``id_value``, ``room_value``
+    and ``birthday_value`` added, each NULL where its text does not convert."""
+    parts = [raw[f"p_{f}"].alias(f"p_{f}") for f in _fields(kind)]
+    parts += [raw[f].alias(f) for f in _fields(kind)]
+    parts.append(int_from_text(raw["id"]).alias("id_value"))
+    if kind == "students":
+        parts.append(int_from_text(raw["room"]).alias("room_value"))
+        parts.append(parse_birthday(raw["birthday"]).alias("birthday_value"))
+    return F.struct(*parts)
+
+
+def _int_reason(field: str, text: Column, value: Column) -> Column:
     """Reason code when a present, non-NULL id text is not a 32-bit integer."""
     return (
         F.when(text.isNull(), F.lit(None))
         .when(~text.rlike(INT_TEXT), F.lit(f"{field}_not_integer"))
-        .when(int_from_text(text).isNull(), F.lit(f"{field}_out_of_range"))
+        .when(value.isNull(), F.lit(f"{field}_out_of_range"))
     )
 
 
-def _record_reason(kind: str, present: dict[str, Column], text: dict[str, Column]) -> Column:
-    """First failing rule of one record, or NULL when it is readable."""
-    checks: list[tuple[Column, str]] = [(~present[f], f"missing_{f}") for f in _fields(kind)]
-    out = F.lit(None).cast("string")
-    reasons = [F.when(cond, F.lit(code)) for cond, code in checks]
-    reasons.append(_int_reason("id", text["id"]))
+def _record_reason(kind: str, t: Column) -> Column:
+    """First failing rule of one typed record, or NULL when it is readable."""
+    reasons = [F.when(~t[f"p_{f}"], F.lit(f"missing_{f}")) for f in _fields(kind)]
+    reasons.append(_int_reason("id", t["id"], t["id_value"]))
     if kind == "students":
-        reasons.append(_int_reason("room", text["room"]))
-        reasons.append(F.when(~birthday_is_valid(text["birthday"]), F.lit("invalid_birthday")))
-    return F.coalesce(*reasons, out)
+        reasons.append(_int_reason("room", t["room"], t["room_value"]))
+        reasons.append(F.when(t["birthday_value"].isNull(), F.lit("invalid_birthday")))
+    return F.coalesce(*reasons)
 
 
-def _typed_record(kind: str, text: dict[str, Column]) -> Column:
-    parts = [int_from_text(text["id"]).alias("id"), text["name"].alias("name")]
+def _record(kind: str, t: Column) -> Column:
+    parts = [t["id_value"].alias("id"), t["name"].alias("name")]
     if kind == "students":
         parts += [
-            int_from_text(text["room"]).alias("room_id"),
-            parse_birthday(text["birthday"]).alias("birthday"),
-            text["sex"].alias("sex"),
+            t["room_value"].alias("room_id"),
+            t["birthday_value"].alias("birthday"),
+            t["sex"].alias("sex"),
         ]
     return F.struct(*parts)
 
 
-def _first_reason(reasons: Column) -> Column:
-    return F.try_element_at(F.filter(reasons, lambda r: r.isNotNull()), F.lit(1))
+def _checked(raw_files: DataFrame, kind: str) -> DataFrame:
+    """From ``_file_reason`` and ``_raw`` records to ``reason`` and typed ``records``."""
+    typed = raw_files.select(
+        *FILE_COLUMNS, "_file_reason", F.transform("_raw", lambda r: _typed(kind, r)).alias("_t")
+    )
+    reasons = typed.select(
+        *FILE_COLUMNS,
+        "_file_reason",
+        "_t",
+        F.filter(
+            F.transform("_t", lambda t: _record_reason(kind, t)), lambda r: r.isNotNull()
+        ).alias("_reasons"),
+    )
+    decided = reasons.select(
+        *FILE_COLUMNS,
+        "_t",
+        F.coalesce(F.col("_file_reason"), F.try_element_at("_reasons", F.lit(1))).alias("reason"),
+    )
+    return decided.select(
+        *FILE_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNull(), F.transform("_t", lambda t: _record(kind, t))).alias(
+            "records"
+        ),
+    )
 
 
 def parse_json_files(files: DataFrame, kind: str) -> DataFrame:
-    """JSON files of one kind: file columns, ``reason`` and typed ``records``."""
-    doc = F.try_parse_json(F.col("body"))
-    items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
+    """JSON files of one kind: file columns, ``reason`` and typed ``records``.
 
-    def present(e: Column, f: str) -> Column:
-        return F.variant_get(e, f"$.{f}", "variant").isNotNull()
-
-    def text(e: Column, f: str) -> Column:
-        return F.variant_get(e, f"$.{f}", "string")
+    A key is present when it exists in exact lower case, even with a JSON null
+    value; ids may be numbers or numeric text.
+    """
 
-    def reason_of(e: Column) -> Column:
+    def raw(e: Column) -> Column:
         fs = _fields(kind)
-        return _record_reason(kind, {f: present(e, f) for f in fs}, {f: text(e, f) for f in fs})
-
-    def record_of(e: Column) -> Column:
-        return _typed_record(kind, {f: text(e, f) for f in _fields(kind)})
+        present = [F.variant_get(e, f"$.{f}", "variant").isNotNull().alias(f"p_{f}") for f in fs]
+        texts = [F.variant_get(e, f"$.{f}", "string").alias(f) for f in fs]
+        return F.struct(*present, *texts)
 
-    parsed = files.select(*FILE_COLUMNS, doc.alias("_doc")).select(
-        *FILE_COLUMNS, items.alias("_items"), F.col("_doc").isNull().alias("_bad_syntax")
+    doc = files.select(*FILE_COLUMNS, F.try_parse_json(F.col("body")).alias("_doc"))
+    items = doc.select(
+        *FILE_COLUMNS,
+        F.col("_doc").isNull().alias("_bad_syntax"),
+        F.try_variant_get(F.col("_doc"), "$", "array<variant>").alias("_items"),
     )
-    reason = (
+    raw_files = items.select(
+        *FILE_COLUMNS,
         F.when(F.col("_bad_syntax"), F.lit("json_syntax"))
         .when(F.col("_items").isNull(), F.lit("not_an_array"))
-        .otherwise(_first_reason(F.transform("_items", reason_of)))
-    )
-    return parsed.select(
-        *FILE_COLUMNS,
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.transform("_items", record_of)).alias("records"),
+        .alias("_file_reason"),
+        F.transform(F.coalesce(F.col("_items"), F.array()), raw).alias("_raw"),
     )
+    return _checked(raw_files, kind)
 
 
 def _xml_schema(kind: str) -> str:
@@ -130,25 +165,19 @@ def parse_xml_files(files: DataFrame, kind: str) -> DataFrame:
     A missing element is a refusal; an empty element is read as NULL.
     """
 
-    def text(e: Column, f: str) -> Column:
-        return F.nullif(e[f], F.lit(""))
-
-    def reason_of(e: Column) -> Column:
+    def raw(e: Column) -> Column:
         fs = _fields(kind)
-        return _record_reason(kind, {f: e[f].isNotNull() for f in fs}, {f: text(e, f) for f in fs})
-
-    def record_of(e: Column) -> Column:
-        return _typed_record(kind, {f: text(e, f) for f in _fields(kind)})
+        present = [e[f].isNotNull().alias(f"p_{f}") for f in fs]
+        texts = [F.nullif(e[f], F.lit("")).alias(f) for f in fs]
+        return F.struct(*present, *texts)
 
     parsed = xml_elements(files, kind)
-    reason = F.when(F.col("_malformed"), F.lit("xml_syntax")).otherwise(
-        _first_reason(F.transform("_items", reason_of))
-    )
-    return parsed.select(
+    raw_files = parsed.select(
         *FILE_COLUMNS,
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.transform("_items", record_of)).alias("records"),
+        F.when(F.col("_malformed"), F.lit("xml_syntax")).alias("_file_reason"),
+        F.transform("_items", raw).alias("_raw"),
     )
+    return _checked(raw_files, kind)
 
 
 def spread_files(roster_files: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -182,9 +211,15 @@ def parse_files(roster_files: DataFrame, kind: str, fmt: str | None = None) -> D
 
 def records(parsed: DataFrame) -> DataFrame:
     """One row per record of each readable file: ``load_id, file_id`` and the fields."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "load_id", "file_id", F.explode("records").alias("r")
-    ).select("load_id", "file_id", "r.*")
+    # explode_outer with a filter above it: a plain explode makes the optimizer
+    # infer a size(records) > 0 filter and push it below the parse, which would
+    # evaluate every rule again.  A record struct is never NULL, so the filter
+    # drops exactly the files without records.
+    return (
+        parsed.select("load_id", "file_id", F.explode_outer("records").alias("r"))
+        .where(F.col("r").isNotNull())
+        .select("load_id", "file_id", "r.*")
+    )
 
 
 def read_rooms(roster_files: DataFrame, fmt: str | None = None) -> DataFrame:
