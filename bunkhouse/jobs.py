@@ -179,10 +179,15 @@ def format_report_lines(
 
 # Stored tables (written under the shared folder of the session).
 
-def refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_dir(spark, "refresh")
+def refresh_from_landing(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Full refresh into ``store_root`` (default: a fresh run folder); rerunning on the
+    same root publishes the same tables."""
+    root = store_root or run_dir(spark, "refresh")
     return refresh.refresh_from_landing(
-        spark, _landing(spark, data_dir), f"{root}/tables", lines_path=f"{root}/report_lines"
+        spark,
+        _landing(spark, data_dir),
+        f"{root}/tables",
+        lines_path=f"{root}/report_lines/{uuid.uuid4().hex}",
     )
 
 
@@ -191,8 +196,9 @@ def validate_and_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.validate_and_publish_feeds(spark, rooms, students, run_dir(spark, "feeds"))
 
 
-def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.append_accepted_loads(spark, _landing(spark, data_dir), run_dir(spark, "append"))
+def append_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    root = store_root or run_dir(spark, "append")
+    return refresh.append_accepted_loads(spark, _landing(spark, data_dir), root)
 
 
 def clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +244,12 @@ def _apply_batches(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     )
 
 
-def append_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _apply_batches(spark, data_dir, run_dir(spark, "batches"))
+def append_student_batches(
+    spark: SparkSession, data_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Apply batches under ``store_root`` (default: a fresh run folder); a rerun on the
+    same root skips applied batches."""
+    return _apply_batches(spark, data_dir, store_root or run_dir(spark, "batches"))
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,13 +261,17 @@ def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_outcomes(statuses)
 
 
-def stream_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_student_batches(
+    spark: SparkSession, data_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Run the delivery stream under ``store_root`` (default: a fresh run folder); a
+    restart on the same root resumes from its checkpoint and ledger."""
     ledger = deliveries.apply_delivery_stream(
         spark,
         f"{data_dir.rstrip('/')}/student_batches.parquet",
         feeds.student_feed(spark, data_dir),
         feeds.room_feed(spark, data_dir),
-        run_dir(spark, "stream"),
+        store_root or run_dir(spark, "stream"),
     )
     return ledger.appended()
 
