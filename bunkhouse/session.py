@@ -1,4 +1,8 @@
-"""Session settings the jobs rely on, and the shared working folder."""
+"""The shared working folder of a session.
+
+The jobs rely on Spark's defaults for adaptive execution (runtime join choice,
+partition coalescing and skewed-partition splitting) and ANSI mode.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +10,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a roster job wants regardless of cluster size: adaptive execution
-# re-plans joins from measured sizes, coalesces small shuffle partitions and
-# splits skewed ones (a room can hold a tenth of all students).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
