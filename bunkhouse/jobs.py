@@ -18,7 +18,7 @@ from bunkhouse.functions.dates import DEFAULT_AS_OF, age_on
 from bunkhouse.operators import checks, reports
 from bunkhouse.plans import appends, batches, layouts, loads, refresh
 from bunkhouse.schema import STUDENT_FIELDS
-from bunkhouse.session import run_dir
+from bunkhouse.session import ensure_checkpoint_dir, run_dir
 from bunkhouse.sources import feeds, landing
 from bunkhouse.streaming import deliveries
 
@@ -32,6 +32,16 @@ def feed_measures(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     return reports.room_measures(rooms, feeds.conform_students(students), as_of)
 
 
+def shared_measures(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The per-room-name measures computed once, for jobs that derive several reports.
+
+    One row per room-name group, so the checkpoint is bounded by the rooms table;
+    every report then reads it instead of joining and aggregating the students again.
+    """
+    ensure_checkpoint_dir(spark)
+    return feed_measures(spark, data_dir, as_of).checkpoint()
+
+
 # Reports over the raw feeds.
 
 def room_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +73,7 @@ def distinct_sex_per_room(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_reports(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return reports.all_reports(feed_measures(spark, data_dir, as_of))
+    return reports.all_reports(shared_measures(spark, data_dir, as_of))
 
 
 # Checks over the raw feeds.
@@ -171,7 +181,7 @@ def format_report_lines(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, lines_path: str | None = None
 ) -> DataFrame:
     """Printed report lines; also written as text under ``lines_path`` (default: a run folder)."""
-    lines = reports.report_lines(feed_measures(spark, data_dir, as_of))
+    lines = reports.report_lines(shared_measures(spark, data_dir, as_of))
     path = lines_path or run_dir(spark, "report_lines")
     written = reports.write_lines(lines, path)
     return written
