@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Number of writer tasks a single room's students may be spread over.
+WRITER_SALTS = 16
+
+
 def _buckets(spark: SparkSession, buckets: int | None) -> int:
     return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -30,9 +34,11 @@ def cluster_by_room(
     """Write rooms bucketed on id and students bucketed on room_id, sorted by (room_id, sex).
 
     Both are catalog tables over folders under ``root``; returns their names.
-    Each bucket is written by one task (one file per bucket).  A room holding
-    a large share of students makes its bucket large; readers that aggregate
-    per room still combine partially per file, and the join needs no exchange.
+    The bucket of a row depends on its room only, but any task may write a file
+    into any bucket, so the students are spread over the writers by room and a
+    salt: a room holding a large share of all students is written by several
+    tasks (several files of its bucket) instead of one.  Readers still find each
+    room in one bucket, so the join and per-room tests need no exchange.
     """
     n = _buckets(spark, buckets)
     suffix = uuid.uuid4().hex[:12]
@@ -44,8 +50,9 @@ def cluster_by_room(
         .option("path", f"{root.rstrip('/')}/rooms_by_id")
         .saveAsTable(names[0])
     )
+    salt = F.pmod(F.xxhash64(*students.columns), F.lit(WRITER_SALTS))
     (
-        students.repartition(n, "room_id")
+        students.repartition(n, F.col("room_id"), salt)
         .write.bucketBy(n, "room_id")
         .sortBy("room_id", "sex")
         .option("path", f"{root.rstrip('/')}/students_by_room")
