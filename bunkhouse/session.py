@@ -6,6 +6,7 @@ partition coalescing and skewed-partition splitting) and ANSI mode.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,18 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); a
-    machine-local fallback is never invented here.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and the session runs in local mode, every executor
+    runs on this machine, so a fresh folder here is shared by all of them; it
+    becomes the context's checkpoint folder for the rest of the session.  On a
+    cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return base.rstrip("/")
 
 
