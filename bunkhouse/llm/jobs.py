@@ -9,6 +9,7 @@ from bunkhouse.llm.exact_duplicates import exact_duplicates
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
 from bunkhouse.llm.simhash import near_duplicates
+from bunkhouse.llm.toxicity import score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,3 +40,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_documents(spark, folder)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of three quarters of them."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(remainder != 2)
+    scored = score_toxicity(_documents(spark, folder).select("doc_id", "text"), labels, threshold=0.3)
+    return scored.select(
+        "doc_id", (remainder == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 OFFSETS = 16
 
 
@@ -61,7 +61,9 @@ def mix_sources(
     Equal seeds give equal copies.  Columns of ``docs`` with a result column's
     name are replaced.  Rows that repeat an id are documents of their own.
     """
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = docs.withColumn("size", F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
+        "__tie", F.xxhash64(text_column)
+    )
     found = sized.groupBy(F.col(source_column).alias("name")).agg(F.sum("size"), F.count("*")).collect()
     found.sort(key=lambda row: (row[0] is None, row[0] or ""))
     shares = targets([row[1] for row in found], [weights[i % len(weights)] for i in range(len(found))], most_copies)
@@ -74,27 +76,22 @@ def mix_sources(
     taken = [c for c in ("source_size", "target", "copies") if c in docs.columns and c != source_column]
     placed = (
         sized.drop(*taken)
-        .join(sources, F.col(source_column).eqNullSafe(F.col("__name")))
+        .join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
         .withColumn("__block", F.pmod(F.xxhash64(id_column, F.lit(seed)), F.col("__blocks")))
     )
     blocks = placed.groupBy("__no", "__block").agg(F.count("*").alias("__rows"))
     earlier = Window.partitionBy("__no").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("__no", "__block", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
     by_size = F.when(F.col("__block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
-    within = Window.partitionBy("__no", "__block").orderBy(by_size, id_column, F.xxhash64(text_column))
+    within = Window.partitionBy("__no", "__block").orderBy(by_size, id_column, "__tie")
     ranked = placed.withColumn("__rank", F.row_number().over(within)).join(blocks, ["__no", "__block"])
     offsets = [[(random.Random(f"{seed}/{row[1]}").random() + k / OFFSETS) % 1 for k in range(OFFSETS)] for row in table]
-    tried = docs.sparkSession.createDataFrame(list(enumerate(offsets)), "__no int, __tried array<double>")
-    words = [F.sum(F.col("size") * _copies(F.col("__tried")[k])) for k in range(OFFSETS)]
-    sums = ranked.join(tried, "__no").groupBy("__no").agg(F.array(*words)).collect()
-    nearest = {no: min(range(OFFSETS), key=lambda k: abs(taken[k] - table[no][3])) for no, taken in sums}
-    chosen = docs.sparkSession.createDataFrame(
-        [(no, offsets[no][k]) for no, k in nearest.items()], "__no int, __offset double"
-    )
-    return (
-        ranked.join(chosen, "__no")
-        .withColumn("copies", _copies(F.col("__offset")).cast("int"))
-        .drop("__name", "__no", "__rate", "__offset", "__blocks", "__block", "__rank", "__before")
+    tried = F.lit(offsets)[F.col("__no")] if offsets else F.array(F.lit(0.0))
+    sums = ranked.groupBy("__no").agg(*[F.sum(F.col("size") * _copies(tried[k])) for k in range(OFFSETS)]).collect()
+    chosen = {no: min(range(OFFSETS), key=lambda k: abs(taken[k] - table[no][3])) for no, *taken in sums}
+    offset = F.lit([offsets[no][chosen.get(no, 0)] for no in range(len(table))] or [0.0])[F.col("__no")]
+    return ranked.withColumn("copies", _copies(offset).cast("int")).drop(
+        "__name", "__no", "__rate", "__blocks", "__block", "__rank", "__before", "__tie"
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 PACK_TOKENS = 1 << 22
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class OpenWindows:
@@ -80,21 +81,54 @@ class WordEncoder:
 
     For tokenizers that never join characters across white space: each
     different word is encoded once and kept, up to a fixed number of words.
+
+    Where the tokenizer takes a run of Latin letters as one lower-case piece,
+    which a few probes tell, such words go straight to its model; that skips
+    the bookkeeping of character positions, most of the time of a full call.
     """
 
+    PROBES = ("a", "thinking", "Wörterbuch", "déjà", "IMPOSSIBLE", "señorita", "ß")
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = [chr(c) for c in range(0x80, 0x250)]
+        self.spelling = str.maketrans({c: spell(c)[0][0] for c in letters})
+        self.direct = all(self._letters(w.lower()) == self._whole(w) for w in self.PROBES)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.translate(self.spelling)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
 
     def learn(self, words: set[bytes]) -> None:
         new = list(words - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
+            self.parts.clear()
             new = list(words)
-        codes = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes, strict=True))
+        if not new:
+            return
+        texts = b" ".join(new).decode("utf-8").split(" ")
+        if not self.direct:
+            self.known.update(zip(new, map(self._whole, texts), strict=True))
+            return
+        stems = [text.rstrip(punctuation) for text in texts]
+        tails = [text[len(stem) :] for text, stem in zip(texts, stems, strict=True)]
+        stems = " ".join(stems).lower().split(" ")
+        parts = self.parts
+        for part in {*stems, *tails} - parts.keys():
+            latin = part.isascii() or max(part) < "\u0250"
+            parts[part] = self._letters(part) if latin and part.isalpha() else self._whole(part)
+        self.known.update((w, parts[s] + parts[t]) for w, s, t in zip(new, stems, tails, strict=True))
 
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
@@ -119,8 +153,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str | None, window: int, end_
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
             texts = [(x.as_py() or b"").split() for x in part.column(1).cast(pa.binary())]
             encoder.learn(set().union(*texts))
             for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
