@@ -9,6 +9,7 @@ from bunkhouse.llm.exact_duplicates import exact_duplicates
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
 from bunkhouse.llm.simhash import near_duplicates
+from bunkhouse.llm.suffix_tree import score_texts
 from bunkhouse.llm.toxicity import score_toxicity
 
 
@@ -50,3 +51,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (remainder == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = _documents(spark, folder)
+    scored = score_texts(docs, docs.where(~held_out)).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
