@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bunkhouse.llm.exact_duplicates import exact_duplicates
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
+from bunkhouse.llm.quality import judge_quality
 from bunkhouse.llm.simhash import near_duplicates
 from bunkhouse.llm.suffix_tree import score_texts
 from bunkhouse.llm.toxicity import score_toxicity
@@ -61,3 +62,11 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept."""
+    return judge_quality(_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "distance",
+    )
