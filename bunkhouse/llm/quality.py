@@ -26,10 +26,10 @@ BLANK = r"[\x20\x09-\x0D]+"
 CORE = 0.6
 STEPS = 3
 LEAST_ROWS = 60
-#: Chi-squared with five degrees of freedom: the median, and beyond which a document is rejected.
-MEDIAN, CUTOFF = 4.351, 60.0
+#: Squared distances: the median of chi-squared with five degrees of freedom, and the most a kept document has.
+MEDIAN, CUTOFF = 4.351, 45.0
 #: Spread, in thousandths, that every statistic may always have.
-FLOORS = (300, 50, 80, 80, 60)
+FLOORS = (300, 40, 150, 110, 60)
 SIZE = len(FLOORS)
 PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
