@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.archives import archive_pages
 from bunkhouse.llm.exact_duplicates import exact_duplicates
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
@@ -12,6 +13,7 @@ from bunkhouse.llm.quality import judge_quality
 from bunkhouse.llm.simhash import near_duplicates
 from bunkhouse.llm.suffix_tree import score_texts
 from bunkhouse.llm.toxicity import score_toxicity
+from bunkhouse.llm.url_filter import Rule, filter_urls
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +72,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance",
     )
+
+
+#: Which sites and sections the corpus takes: the longest fitting rule decides.
+URL_RULES = (
+    Rule("com", "/", allow=True),
+    Rule("example.com", "/en/", allow=False),
+    Rule("www.example.com", "/en/", allow=True),
+    Rule("net", "/es/", allow=False),
+    Rule("net", "/fr/", allow=False),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used, and the rule that says so."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives hold of each page once all pages are written and read back."""
+    return archive_pages(spark.read.parquet(f"{folder}/pages.parquet")).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
