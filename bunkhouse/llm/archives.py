@@ -238,9 +238,9 @@ def read_captures(
     keys = wanted.select(F.col(id_column).cast("long"), F.col(url_column)).mapInArrow(
         partial(_assign, firsts=[first for first, _ in shards]), "shard int, key string"
     )
-    sorted_keys = keys.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
+    sorted_keys = keys.repartitionByRange(len(shards), "shard", "key").sortWithinPartitions("shard", "key")
     entries = sorted_keys.mapInArrow(partial(_find, folder=folder, files=[file for _, file in shards]), CAPTURE)
-    ranges = entries.select("file", "offset", "length").repartitionByRange("file", "offset")
+    ranges = entries.select("file", "offset", "length").repartitionByRange(len(shards), "file", "offset")
     return ranges.sortWithinPartitions("file", "offset").mapInArrow(partial(_fetch, folder=folder), RECORD)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.llm.archives import archive_pages
 from bunkhouse.llm.exact_duplicates import exact_duplicates
+from bunkhouse.llm.main_text import extract_main_text
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
 from bunkhouse.llm.quality import judge_quality
@@ -15,6 +16,9 @@ from bunkhouse.llm.suffix_tree import score_texts
 from bunkhouse.llm.toxicity import score_toxicity
 from bunkhouse.llm.url_filter import Rule, filter_urls
 
+#: Documents with this toxicity score or more are rejected.
+TOXIC = 0.3
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -39,26 +43,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def piece_columns() -> list[Column]:
+    """Place and content of a packed piece, its tokens as their checksum."""
+    names = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+    return [*map(F.col, names), F.crc32("ids").alias("ids_crc32")]
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return pack_documents(_documents(spark, folder)).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_documents(_documents(spark, folder)).select(*piece_columns())
+
+
+def _held_out(parts: int) -> Column:
+    """One of ``parts`` equal parts of the documents, told by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
+def learnable_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of three quarters of the documents; the others test what is learnt."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~_held_out(4))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels of three quarters of them."""
-    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(remainder != 2)
-    scored = score_toxicity(_documents(spark, folder).select("doc_id", "text"), labels, threshold=0.3)
-    return scored.select(
-        "doc_id", (remainder == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
-    )
+    docs = _documents(spark, folder).select("doc_id", "text")
+    scored = score_toxicity(docs, learnable_labels(spark, folder), threshold=TOXIC)
+    predicted = (F.col("score") >= TOXIC).cast("int")
+    return scored.select("doc_id", _held_out(4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model of six sevenths of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    held_out = _held_out(7)
     docs = _documents(spark, folder)
     scored = score_texts(docs, docs.where(~held_out)).withColumnRenamed("id", "doc_id")
     return scored.select(
@@ -95,3 +111,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return archive_pages(spark.read.parquet(f"{folder}/pages.parquet")).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    found = extract_main_text(pages).withColumnRenamed("main_text", "text")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
