@@ -66,8 +66,8 @@ def learnable_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels of three quarters of them."""
-    docs = _documents(spark, folder).select("doc_id", "text")
-    scored = score_toxicity(docs, learnable_labels(spark, folder), threshold=TOXIC)
+    scored = score_toxicity(_documents(spark, folder), learnable_labels(spark, folder), threshold=TOXIC)
+    scored = scored.withColumnRenamed("id", "doc_id")
     predicted = (F.col("score") >= TOXIC).cast("int")
     return scored.select("doc_id", _held_out(4).alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -3,9 +3,10 @@
 For every element the trees estimate which share of its text belongs to the
 article, from the density of text, links and marks in its subtree, from the
 names it and its ancestors carry, and from its depth and place among siblings.
-Decoding goes up the tree once: an element is kept whole, dropped whole, or left
-to its children, whichever gets most text right.  So no part can be kept inside
-a dropped one or dropped inside a kept one.
+Decoding takes the best choice for the tree as a whole: up from the leaves, then
+down from the root.  An element is decided against its parent only where its text
+outweighs the price of a switch, so a short line doesn't contradict the part
+around it, and an advert inside an article still goes.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ ENDS_PARAGRAPH = frozenset(
 )
 MARKS = re.compile(r"[.,;:!?]")
 TRAINING_PAGES = 1500
+#: Price, in characters, of deciding an element otherwise than its parent.
+SWITCH = 4.0
 
 
 class Page:
@@ -112,7 +115,7 @@ class Page:
         return own
 
     def features(self, scores: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One row per element, with the characters of its own and of its subtree's text."""
+        """One row per element, and the characters of its own and of its subtree's text."""
         parents, ends = np.array(self.parents), np.array(self.ends)
         every, own = np.arange(len(parents)), self.sizes()
         sums = np.concatenate([np.zeros((1, 4)), np.cumsum(own, axis=0)])
@@ -135,20 +138,22 @@ class Page:
         ], axis=1)
         return rows, own[:, 0], text
 
-    def main_text(self, shares: np.ndarray, own: np.ndarray, text: np.ndarray) -> str:
-        """The text kept by the best consistent choice for all elements."""
-        right = np.maximum(shares, 1 - shares)
-        split = (own * right).tolist()
-        whole = (text * right).tolist()
-        for i in range(len(split) - 1, 0, -1):
-            split[self.parents[i]] += max(split[i], whole[i])
-        good = (shares >= 0.5).tolist()
-        settled, kept = [False] * len(split), list(good)
-        for i, parent in enumerate(self.parents):
-            if i and settled[parent]:
-                settled[i], kept[i] = True, kept[parent]
-            else:
-                settled[i] = whole[i] >= split[i]
+    def main_text(self, shares: np.ndarray, own: np.ndarray) -> str:
+        """The text of the elements kept by the cheapest choice for the whole tree.
+
+        An element costs the characters of its own text that its estimate speaks
+        against, and SWITCH more when it is decided otherwise than its parent.
+        """
+        weight = own + 1
+        keep, drop = (weight * (1 - shares)).tolist(), (weight * shares).tolist()
+        for i in range(len(keep) - 1, 0, -1):
+            parent = self.parents[i]
+            keep[parent] += min(keep[i], drop[i] + SWITCH)
+            drop[parent] += min(drop[i], keep[i] + SWITCH)
+        kept = [keep[0] < drop[0]]
+        for i, parent in enumerate(self.parents[1:], 1):
+            lean = SWITCH if kept[parent] else -SWITCH
+            kept.append(keep[i] < drop[i] + lean)
         return " ".join(html.unescape("".join([t for i, t in self.pieces if i < 0 or kept[i]])).split())
 
 
@@ -186,8 +191,8 @@ def _extract(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
             read = [page.features(scores) for page in pages]
             shares = trees.predict(np.concatenate([rows for rows, _, _ in read])).clip(0, 1)
             edges = np.cumsum([len(rows) for rows, _, _ in read])[:-1]
-            for page, share, (_, own, text) in zip(pages, np.split(shares, edges), read, strict=True):
-                texts.append(page.main_text(share, own, text))
+            for page, share, (_, own, _) in zip(pages, np.split(shares, edges), read, strict=True):
+                texts.append(page.main_text(share, own))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "main_text"])
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-PACK_TOKENS = 1 << 22
-CACHED_WORDS = 1_000_000
+PACK_TOKENS = 1 << 21
+CACHED_WORDS = 400_000
+CACHED_PARTS = 600_000
 
 
 class OpenWindows:
@@ -113,8 +114,9 @@ class WordEncoder:
         new = list(words - self.known.keys())
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            self.parts.clear()
             new = list(words)
+        if len(self.parts) > CACHED_PARTS:
+            self.parts.clear()
         if not new:
             return
         texts = b" ".join(new).decode("utf-8").split(" ")
@@ -130,6 +132,10 @@ class WordEncoder:
             parts[part] = self._letters(part) if latin and part.isalpha() else self._whole(part)
         self.known.update((w, parts[s] + parts[t]) for w, s, t in zip(new, stems, tails, strict=True))
 
+    def words(self, text: bytes) -> list[bytes]:
+        """The text's words, A-Z as a-z where the tokenizer takes them as equal."""
+        return text.lower().split() if self.direct else text.split()
+
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
 
@@ -155,7 +161,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str | None, window: int, end_
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
-            texts = [(x.as_py() or b"").split() for x in part.column(1).cast(pa.binary())]
+            texts = [encoder.words(x or b"") for x in part.column(1).cast(pa.binary()).to_pylist()]
             encoder.learn(set().union(*texts))
             for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
                 ids = encoder.encode(words) + end

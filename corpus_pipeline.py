@@ -23,7 +23,8 @@ from bunkhouse.session import run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     scored = score_toxicity(docs, learnable_labels(spark, folder), threshold=TOXIC)
-    return scored.where(F.col("score") < TOXIC).select(docs.columns)
+    rejected = scored.where(F.col("score") >= TOXIC).select(F.col("id").alias("doc_id"))
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
