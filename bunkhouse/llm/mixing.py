@@ -86,7 +86,7 @@ def mix_sources(
     within = Window.partitionBy("__no", "__block").orderBy(by_size, id_column, "__tie")
     ranked = placed.withColumn("__rank", F.row_number().over(within)).join(blocks, ["__no", "__block"])
     offsets = [[(random.Random(f"{seed}/{row[1]}").random() + k / OFFSETS) % 1 for k in range(OFFSETS)] for row in table]
-    tried = F.lit(offsets)[F.col("__no")] if offsets else F.array(F.lit(0.0))
+    tried = F.lit(offsets or [[0.0] * OFFSETS])[F.col("__no")]
     sums = ranked.groupBy("__no").agg(*[F.sum(F.col("size") * _copies(tried[k])) for k in range(OFFSETS)]).collect()
     chosen = {no: min(range(OFFSETS), key=lambda k: abs(taken[k] - table[no][3])) for no, *taken in sums}
     offset = F.lit([offsets[no][chosen.get(no, 0)] for no in range(len(table))] or [0.0])[F.col("__no")]
