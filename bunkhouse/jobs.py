@@ -142,7 +142,8 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dataset(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """One load's students joined to its rooms; by default the latest accepted load."""
-    parsed = loads.parse_landing(_landing(spark, data_dir))
+    files = _landing(spark, data_dir)
+    parsed = loads.parse_landing(files if load_id is None else files.where(F.col("load_id") == load_id))
     if load_id is None:
         load_id = loads.latest_accepted_load(loads.load_outcomes(parsed))
     if load_id is None:
@@ -275,15 +276,15 @@ def stream_student_batches(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
     """Run the delivery stream under ``store_root`` (default: a fresh run folder); a
-    restart on the same root resumes from its checkpoint and ledger."""
-    ledger = deliveries.apply_delivery_stream(
+    restart on the same root resumes from its checkpoint."""
+    results = deliveries.apply_delivery_stream(
         spark,
         f"{data_dir.rstrip('/')}/student_batches.parquet",
         feeds.student_feed(spark, data_dir),
         feeds.room_feed(spark, data_dir),
         store_root or run_dir(spark, "stream"),
     )
-    return ledger.appended()
+    return results.appended()
 
 
 def room_counts_after_appends(spark: SparkSession, data_dir: str) -> DataFrame:

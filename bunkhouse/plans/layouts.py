@@ -35,9 +35,9 @@ def cluster_by_room(
 
     Both are catalog tables over folders under ``root``; returns their names.
     The bucket of a row depends on its room only, but any task may write a file
-    into any bucket, so the students are spread over the writers by room and a
+    into any bucket, so the students are spread over the writers by bucket and a
     salt: a room holding a large share of all students is written by several
-    tasks (several files of its bucket) instead of one.  Readers still find each
+    tasks, and a bucket has at most WRITER_SALTS files.  Readers still find each
     room in one bucket, so the join and per-room tests need no exchange.
     """
     n = _buckets(spark, buckets)
@@ -52,7 +52,7 @@ def cluster_by_room(
     )
     salt = F.pmod(F.xxhash64(*students.columns), F.lit(WRITER_SALTS))
     (
-        students.repartition(n, F.col("room_id"), salt)
+        students.repartition(n, F.pmod(F.hash("room_id"), F.lit(n)), salt)
         .write.bucketBy(n, "room_id")
         .sortBy("room_id", "sex")
         .option("path", f"{root.rstrip('/')}/students_by_room")
@@ -66,14 +66,13 @@ def cluster_by_birthday(
 ) -> DataFrame:
     """Write students as files of disjoint, sorted birthday ranges; return the table read back.
 
-    The ranges are cut on ``(birthday, id)`` so a birthday shared by very many
-    students spreads over several files instead of one; NULL birthdays come
-    first.
+    The ranges are cut between whole dates, so no date lies in two files; NULL
+    birthdays come first.
     """
     spark = students.sparkSession
     n = _buckets(spark, files)
     (
-        students.repartitionByRange(n, F.col("birthday").asc_nulls_first(), F.col("id"))
+        students.repartitionByRange(n, F.col("birthday").asc_nulls_first())
         .sortWithinPartitions(F.col("birthday").asc_nulls_first(), F.col("id"))
         .write.parquet(path)
     )

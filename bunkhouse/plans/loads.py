@@ -117,13 +117,11 @@ def load_outcomes(parsed: Landing) -> DataFrame:
         F.min("format").alias("format"),
         F.max("received_at").alias("received_at"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("_unreadable"),
-        F.sum(F.when(F.col("kind") == "rooms", 1).otherwise(0)).alias("_room_files"),
     )
     flags = record_flags(parsed.rooms, parsed.students)
     joined = per_file.join(flags, "load_id", "left")
     accepted = (
         (F.col("_unreadable") == 0)
-        & (F.col("_room_files") > 0)
         & ~F.coalesce(F.col("bad_records"), F.lit(False))
     )
     return joined.select(

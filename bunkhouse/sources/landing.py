@@ -29,6 +29,7 @@ from bunkhouse.functions.ids import INT_TEXT, int_from_text
 from bunkhouse.schema import ROOM_FIELDS, STUDENT_FIELDS
 
 FILE_COLUMNS = ("file_id", "load_id", "kind", "format", "path", "received_at")
+BODY_END = "end of body"
 ROW_TAGS = {"rooms": "room", "students": "student"}
 
 
@@ -118,11 +119,18 @@ def parse_json_files(files: DataFrame, kind: str) -> DataFrame:
         texts = [F.variant_get(e, f"$.{f}", "string").alias(f) for f in fs]
         return F.struct(*present, *texts)
 
-    doc = files.select(*FILE_COLUMNS, F.try_parse_json(F.col("body")).alias("_doc"))
+    # The parser stops after the first value and ignores what follows.  Inside an
+    # outer array with a closing mark, a body of one whole value gives exactly
+    # two elements, so anything after that value shows.
+    whole = F.concat(F.lit("["), F.col("body"), F.lit(f', "{BODY_END}"]'))
+    doc = files.select(
+        *FILE_COLUMNS,
+        F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>").alias("_doc"),
+    )
     items = doc.select(
         *FILE_COLUMNS,
-        F.col("_doc").isNull().alias("_bad_syntax"),
-        F.try_variant_get(F.col("_doc"), "$", "array<variant>").alias("_items"),
+        F.coalesce(F.size("_doc") != 2, F.lit(True)).alias("_bad_syntax"),
+        F.try_variant_get(F.get("_doc", F.lit(0)), "$", "array<variant>").alias("_items"),
     )
     raw_files = items.select(
         *FILE_COLUMNS,
@@ -149,12 +157,28 @@ XML_OPTIONS = {
 }
 
 
+def _is_record_list(kind: str) -> Column:
+    """Whether the body is one root element that holds records only.
+
+    XML names are case-sensitive, while ``from_xml`` follows the session, skips
+    other elements and stops at the root's end.  So the text is looked at
+    without its comments and records: the root alone must be left.
+    """
+    tag = ROW_TAGS[kind]
+    text = F.regexp_replace("body", "(?s)<!--.*?-->", "")
+    rest = F.regexp_replace(text, rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)", "")
+    root = rest.rlike(rf"(?s)^\s*(?:<\?.*?\?>\s*)*<(\w+)(?:\s[^>]*)?(?:/>|>\s*</\1\s*>)\s*$")
+    names = "|".join(_fields(kind))
+    exact = [F.regexp_count(text, F.lit(rf"{flag}<(?:{names})[\s/>]")) for flag in ("", "(?i)")]
+    return root & (exact[0] == exact[1])
+
+
 def xml_elements(files: DataFrame, kind: str) -> DataFrame:
     """XML files of one kind: file columns, ``_malformed`` and raw element ``_items``."""
     doc = F.from_xml(F.col("body"), _xml_schema(kind), XML_OPTIONS)
-    return files.select(*FILE_COLUMNS, doc.alias("_doc")).select(
+    return files.select(*FILE_COLUMNS, doc.alias("_doc"), _is_record_list(kind).alias("_list")).select(
         *FILE_COLUMNS,
-        F.col("_doc._corrupt_record").isNotNull().alias("_malformed"),
+        (F.col("_doc._corrupt_record").isNotNull() | ~F.col("_list")).alias("_malformed"),
         F.coalesce(F.col(f"_doc.{ROW_TAGS[kind]}"), F.array()).alias("_items"),
     )
 
@@ -162,13 +186,16 @@ def xml_elements(files: DataFrame, kind: str) -> DataFrame:
 def parse_xml_files(files: DataFrame, kind: str) -> DataFrame:
     """XML files of one kind: file columns, ``reason`` and typed ``records``.
 
-    A missing element is a refusal; an empty element is read as NULL.
+    A missing element is a refusal, and so is an empty id or room; any other empty
+    element is read as NULL.
     """
 
     def raw(e: Column) -> Column:
         fs = _fields(kind)
         present = [e[f].isNotNull().alias(f"p_{f}") for f in fs]
-        texts = [F.nullif(e[f], F.lit("")).alias(f) for f in fs]
+        texts = [
+            (e[f] if f in ("id", "room") else F.nullif(e[f], F.lit(""))).alias(f) for f in fs
+        ]
         return F.struct(*present, *texts)
 
     parsed = xml_elements(files, kind)

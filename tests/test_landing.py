@@ -193,3 +193,28 @@ def test_json_and_xml_give_the_same_rows(spark, recs):
         by_load[r["load_id"]].append(tuple(r)[2:])
     assert sorted(by_load[1]) == sorted(by_load[2])
     assert len(by_load[1]) == len(recs)
+
+
+@pytest.mark.parametrize(
+    ("fmt", "body"),
+    [
+        ("json", '[{"id": 1, "name": "a"}] junk'),
+        ("json", '[{"id": 1, "name": "a"}][{"id": 2, "name": "b"}]'),
+        ("json", '{"id": 1, "name": "a"}'),
+        ("xml", "<rooms><room><id></id><name>a</name></room></rooms>"),
+        ("xml", "<rooms><room><id/><name>a</name></room></rooms>"),
+        ("xml", "<rooms><room><id>1</id><name>a</name></room></rooms><x>"),
+        ("xml", "<rooms><room><id>1</id><name>a</name></room><hall><id>2</id><name>b</name></hall></rooms>"),
+        ("xml", "<rooms><room><ID>1</ID><name>a</name></room></rooms>"),
+    ],
+)
+def test_files_with_more_or_other_than_records_are_refused(spark, fmt, body):
+    files = spark.createDataFrame([(1, 1, "rooms", fmt, "p", T0, body)], SCHEMA)
+    assert landing.rejected_files(files).count() == 1
+    assert landing.read_rooms(files).count() == 0
+
+
+def test_comments_and_declarations_around_the_root_are_accepted(spark):
+    body = '<?xml version="1.0"?>\n<!-- a -->\n<rooms><room><id>1</id><name>a</name></room></rooms>\n<!-- b -->\n'
+    files = spark.createDataFrame([(1, 1, "rooms", "xml", "p", T0, body)], SCHEMA)
+    assert landing.read_rooms(files).count() == 1

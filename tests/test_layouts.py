@@ -46,4 +46,18 @@ def test_birthday_files_hold_disjoint_sorted_ranges(spark, scratch):
     )
     assert len(ranges) > 1
     for a, b in zip(ranges, ranges[1:]):
-        assert a["hi"] <= b["lo"]
+        assert a["hi"] < b["lo"]
+
+
+def test_a_bucket_has_few_files_and_a_hot_room_several_writers(spark, scratch):
+    rooms = spark.range(50).select("id", F.lit("r").alias("name"))
+    students = spark.range(20000).select(
+        F.col("id").cast("int").alias("id"), F.lit("n").alias("name"),
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50).cast("int").alias("room_id"),
+        F.lit(None).cast("date").alias("birthday"), F.lit("F").alias("sex"),
+    )
+    _, name = layouts.cluster_by_room(spark, rooms, students, scratch, buckets=32)
+    files = spark.table(name).select("room_id", F.input_file_name().alias("f")).distinct()
+    bucket = F.regexp_extract("f", r"_(\d{5})", 1)
+    assert files.groupBy(bucket).agg(F.count_distinct("f").alias("n")).agg(F.max("n")).first()[0] <= layouts.WRITER_SALTS
+    assert files.where("room_id = 1").count() > 1
