@@ -41,9 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them, in random order within each file.
+
+    Mixing leaves documents ordered by size; a reader would then hold the longest
+    ones all at once.
+    """
     mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return mixed.sortWithinPartitions(F.xxhash64("doc_id", "copies")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
