@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-PACK_TOKENS = 1 << 21
+PACK_TOKENS = 1 << 19
 CACHED_WORDS = 250_000
 CACHED_PARTS = 250_000
 
@@ -159,8 +159,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str | None, window: int, end_
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 384):
-            part = batch.slice(at, 384)
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
             texts = [encoder.words(x or b"") for x in part.column(1).cast(pa.binary()).to_pylist()]
             encoder.learn(set().union(*texts))
             for doc_id, words in zip(part.column(0).to_pylist(), texts, strict=True):
