@@ -263,13 +263,36 @@ def append_student_batches(
     return _apply_batches(spark, data_dir, store_root or run_dir(spark, "batches"))
 
 
+def _batch_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, students = _feeds(spark, data_dir)
+    return batches.batch_statuses(feeds.student_batches(spark, data_dir), students, rooms)
+
+
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    statuses = batches.batch_statuses(
+    return batches.batch_outcomes(_batch_statuses(spark, data_dir))
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What senders have to fix: rows per batch and broken rule."""
+    return batches.quarantine_reasons(_batch_statuses(spark, data_dir))
+
+
+def room_occupancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each room name fills over the delivery period."""
+    rooms, students = _feeds(spark, data_dir)
+    return batches.occupancy_history(students, _batch_statuses(spark, data_dir), rooms)
+
+
+def merge_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student roster brought up to date with all valid batch rows."""
+    rooms, students = _feeds(spark, data_dir)
+    return appends.merge_batches(
+        spark,
         feeds.student_batches(spark, data_dir),
-        feeds.student_feed(spark, data_dir),
-        feeds.room_feed(spark, data_dir),
+        feeds.conform_students(students),
+        rooms,
+        run_dir(spark, "merge"),
     )
-    return batches.batch_outcomes(statuses)
 
 
 def stream_student_batches(

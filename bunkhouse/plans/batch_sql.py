@@ -56,3 +56,53 @@ ROOM_COUNTS_AFTER_APPENDS_SQL = (
 ), """
     + ROOM_STUDENT_COUNTS_SQL.removeprefix("WITH ")
 )
+
+# Each distinct batch row with every rule it breaks, one row per rule; the ids
+# stored earlier are those of the feed and of rows appended from lower batches.
+QUARANTINE_REASONS_SQL = f"""WITH judged AS ({BATCH_STATUSES_SQL}),
+numbered AS (SELECT *, count(*) OVER (PARTITION BY batch_id, id) AS same_id FROM judged),
+broken AS (
+  SELECT batch_id, 'id_missing' AS reason FROM numbered WHERE id IS NULL
+  UNION ALL SELECT batch_id, 'id_range' FROM numbered WHERE id NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT batch_id, 'id_repeated' FROM numbered WHERE id IS NOT NULL AND same_id > 1
+  UNION ALL SELECT batch_id, 'id_stored' FROM numbered n WHERE id IN (SELECT id FROM student_feed WHERE id IS NOT NULL)
+    OR EXISTS (SELECT 1 FROM judged j WHERE j.id = n.id AND j.batch_id < n.batch_id AND j.status = 'appended')
+  UNION ALL SELECT batch_id, 'name_missing' FROM numbered WHERE name IS NULL
+  UNION ALL SELECT batch_id, 'name_long' FROM numbered WHERE length(rtrim(name, ' ')) > 255
+  UNION ALL SELECT batch_id, 'room_missing' FROM numbered WHERE room IS NULL
+  UNION ALL SELECT batch_id, 'room_unknown' FROM numbered
+    WHERE room IS NOT NULL AND room NOT IN (SELECT id FROM room_feed WHERE id IS NOT NULL)
+  UNION ALL SELECT batch_id, 'room_range' FROM numbered WHERE room NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT batch_id, 'birthday_invalid' FROM numbered WHERE ({BIRTHDAY_DATE_SQL}) IS NULL
+  UNION ALL SELECT batch_id, 'sex_long' FROM numbered WHERE length(rtrim(sex, ' ')) > 1
+)
+SELECT batch_id, reason, count(*) AS rows FROM broken GROUP BY ALL"""
+
+# The valid row of the highest batch stands for its id; other ids keep their stored rows.
+MERGE_STUDENT_BATCHES_SQL = f"""WITH rows AS (
+  SELECT DISTINCT batch_id, received_at, id, name, room, birthday, sex FROM student_batches
+),
+valid AS (
+  SELECT *, {BIRTHDAY_DATE_SQL} AS day FROM rows
+  QUALIFY count(*) OVER (PARTITION BY batch_id, id) = 1
+    AND id BETWEEN -2147483648 AND 2147483647 AND room BETWEEN -2147483648 AND 2147483647
+    AND length(rtrim(name, ' ')) <= 255 AND (sex IS NULL OR length(rtrim(sex, ' ')) <= 1)
+    AND day IS NOT NULL AND room IN (SELECT id FROM room_feed WHERE id IS NOT NULL)
+)
+SELECT id, name, room AS room_id, day AS birthday, sex, batch_id FROM valid
+QUALIFY batch_id = max(batch_id) OVER (PARTITION BY id)
+UNION ALL
+SELECT id, name, room, {BIRTHDAY_DATE_SQL}, sex, NULL FROM student_feed
+WHERE id IS NULL OR id NOT IN (SELECT id FROM valid)"""
+
+ROOM_OCCUPANCY_HISTORY_SQL = f"""WITH joined AS (
+  SELECT s.batch_id, s.id, r.name, lower(strip_accents(r.name)) AS grp
+  FROM (
+    SELECT NULL AS batch_id, id, room FROM student_feed
+    UNION ALL SELECT batch_id, id, room FROM ({BATCH_STATUSES_SQL}) WHERE status = 'appended'
+  ) s JOIN room_feed r ON r.id = s.room
+),
+steps AS (SELECT batch_id, grp, min(name) AS name, count(id) AS added FROM joined GROUP BY ALL)
+SELECT batch_id, min(name) OVER (PARTITION BY grp) AS room_name, added,
+       CAST(sum(added) OVER (PARTITION BY grp ORDER BY batch_id NULLS FIRST) AS BIGINT) AS student_count
+FROM steps"""

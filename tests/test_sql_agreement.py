@@ -40,6 +40,9 @@ CASES = {
     "append_student_batches": (jobs.append_student_batches, batch_sql.APPEND_STUDENT_BATCHES_SQL),
     "batch_outcomes": (jobs.batch_outcomes, batch_sql.BATCH_OUTCOMES_SQL),
     "stream_student_batches": (jobs.stream_student_batches, batch_sql.STREAM_STUDENT_BATCHES_SQL),
+    "quarantine_reasons": (jobs.quarantine_reasons, batch_sql.QUARANTINE_REASONS_SQL),
+    "merge_student_batches": (jobs.merge_student_batches, batch_sql.MERGE_STUDENT_BATCHES_SQL),
+    "room_occupancy_history": (jobs.room_occupancy_history, batch_sql.ROOM_OCCUPANCY_HISTORY_SQL),
     "room_counts_after_appends": (
         jobs.room_counts_after_appends,
         batch_sql.ROOM_COUNTS_AFTER_APPENDS_SQL,
