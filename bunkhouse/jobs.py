@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from bunkhouse.operators import checks, reports
 from bunkhouse.plans import appends, batches, layouts, loads, refresh
 from bunkhouse.schema import STUDENT_FIELDS
 from bunkhouse.session import ensure_checkpoint_dir, run_dir
-from bunkhouse.sources import feeds, landing
+from bunkhouse.sources import feeds, files, landing
 from bunkhouse.streaming import deliveries
 
 
@@ -142,8 +143,8 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dataset(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """One load's students joined to its rooms; by default the latest accepted load."""
-    files = _landing(spark, data_dir)
-    parsed = loads.parse_landing(files if load_id is None else files.where(F.col("load_id") == load_id))
+    landed = _landing(spark, data_dir)
+    parsed = loads.parse_landing(landed if load_id is None else landed.where(F.col("load_id") == load_id))
     if load_id is None:
         load_id = loads.latest_accepted_load(loads.load_outcomes(parsed))
     if load_id is None:
@@ -151,6 +152,27 @@ def load_dataset(spark: SparkSession, data_dir: str, load_id: int | None = None)
     return loads.load_dataset(parsed, load_id)
 
 
+def load_file_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files made a load fail, and why."""
+    return loads.file_reasons(_landing(spark, data_dir))
+
+
+def load_listed_files(listing: DataFrame, refused_path: str) -> DataFrame:
+    """Rooms and students of the loads in ``listing`` (``load_id, kind, path``).
+
+    Refused loads give no row; the files that could not be read are written to
+    ``refused_path`` with their reasons.
+    """
+    parsed = loads.parse_landing(files.read_listed(listing))
+    parsed.status.where(F.col("reason").isNotNull()).select("load_id", "path", "reason").write.parquet(refused_path)
+    return loads.accepted_rows(parsed)
+
+
+def load_files(spark: SparkSession, rooms: Sequence[str], students: Sequence[str]) -> DataFrame:
+    """Rooms and students of one load, given the paths of its JSON or XML files."""
+    return load_listed_files(files.listing_of(spark, rooms, students), run_dir(spark, "refused_files"))
+
+
 # Column expressions over the student feed.
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ rooms compares distinct ``(load_id, room)`` pairs, never a hot room key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.text import trimmed_length
-from bunkhouse.schema import NAME_MAX_CHARS, SEX_MAX_CHARS
+from bunkhouse.schema import NAME_MAX_CHARS, SEX_MAX_CHARS, STUDENT_FIELDS
 from bunkhouse.session import ensure_checkpoint_dir
 from bunkhouse.sources import landing
 
@@ -39,13 +41,11 @@ def parse_landing(roster_files: DataFrame) -> Landing:
     all read one parse, and it cuts the lineage back to the raw text.
     """
     ensure_checkpoint_dir(roster_files.sparkSession)
-    parsed = {
-        kind: landing.parse_files(roster_files, kind).checkpoint() for kind in ("rooms", "students")
-    }
-    status = parsed["rooms"].select(*landing.FILE_COLUMNS, "reason").unionByName(
-        parsed["students"].select(*landing.FILE_COLUMNS, "reason")
+    parsed = landing.parse_files(roster_files).checkpoint()
+    rooms, students = (landing.records(landing.landing_of(parsed, kind)) for kind in ("rooms", "students"))
+    return Landing(
+        parsed.select(*landing.FILE_COLUMNS, "reason"), rooms.select("load_id", "file_id", "id", "name"), students
     )
-    return Landing(status, landing.records(parsed["rooms"]), landing.records(parsed["students"]))
 
 
 def _name_ok(name: Column) -> Column:
@@ -193,3 +193,80 @@ def load_dataset(parsed: Landing, load_id: int) -> DataFrame:
         "birthday",
         "sex",
     )
+
+
+def accepted_rows(parsed: Landing) -> DataFrame:
+    """Rooms and students of every accepted load in one table shape.
+
+    Columns: ``load_id, table_name, id, name, room_id, birthday, sex``; the last
+    three are NULL for rooms.
+    """
+    rooms, students = load_tables(parsed)
+    rows = students.withColumn("table_name", F.lit("students")).unionByName(
+        rooms.withColumn("table_name", F.lit("rooms")), allowMissingColumns=True
+    )
+    accepted = load_outcomes(parsed).where("accepted").select("load_id")
+    return rows.join(accepted, "load_id", "left_semi").select(
+        "load_id", "table_name", "id", "name", "room_id", "birthday", "sex"
+    )
+
+
+def _file_faults() -> Column:
+    """All reasons that a file gives on its own; an unusable text is the only one."""
+
+    def some(rule) -> Column:
+        return F.exists("_t", lambda t: F.coalesce(rule(t), F.lit(False)))
+
+    def lacks(t: Column, field: str) -> Column:
+        return landing.required(field) & ~t[f"p_{field}"]
+
+    def unusable(t: Column, field: str, value: str) -> Column:
+        return landing.required(field) & t[f"p_{field}"] & t[value].isNull()
+
+    faults = {
+        "missing_field": some(lambda t: reduce(or_, [lacks(t, f) for f in STUDENT_FIELDS])),
+        "invalid_id": some(lambda t: unusable(t, "id", "id_value") | unusable(t, "room", "room_value")),
+        "invalid_birthday": some(lambda t: unusable(t, "birthday", "birthday_value")),
+        "missing_name": some(lambda t: unusable(t, "name", "name")),
+        "long_name": some(lambda t: trimmed_length(t["name"]) > NAME_MAX_CHARS),
+        "long_sex": some(lambda t: trimmed_length(t["sex"]) > SEX_MAX_CHARS),
+    }
+    found = F.array_compact(F.array(*[F.when(rule, F.lit(reason)) for reason, rule in faults.items()]))
+    return F.when(F.col("_file_reason").isNotNull(), F.array(F.lit("malformed"))).otherwise(found)
+
+
+def file_reasons(roster_files: DataFrame) -> DataFrame:
+    """Every faulty file of every refused load, one row per reason, in arrival order.
+
+    Repeated ids and unknown rooms concern a load as a whole, so they are
+    judged only where all its files could be read with all fields and ids.
+    """
+    ensure_checkpoint_dir(roster_files.sparkSession)
+    keys = F.transform("_t", lambda t: F.struct(t["id_value"].alias("id"), t["room_value"].alias("room")))
+    files = (
+        landing.typed_files(roster_files)
+        .select("load_id", "file_id", "kind", "path", "received_at", _file_faults().alias("faults"), keys.alias("keys"))
+        .checkpoint()
+    )
+    blocking = F.array(*[F.lit(reason) for reason in ("malformed", "missing_field", "invalid_id")])
+    unread = files.where(F.arrays_overlap("faults", blocking)).select("load_id").distinct()
+    rows = files.join(unread, "load_id", "left_anti").select("load_id", "file_id", "kind", F.explode("keys").alias("k"))
+    held = rows.groupBy("load_id", "kind", "k.id", "file_id").count()
+    several = held.groupBy("load_id", "kind", "id").agg(F.sum("count").alias("n")).where("n > 1")
+    repeated = held.join(several, ["load_id", "kind", "id"], "left_semi")
+    known = held.where("kind = 'rooms'").select("load_id", F.col("id").alias("room"))
+    wanted = rows.where("kind = 'students'").select("load_id", "file_id", "k.room").distinct()
+    unknown = wanted.join(known, ["load_id", "room"], "left_anti")
+    reasons = (
+        files.select("file_id", F.explode("faults").alias("reason"))
+        .unionByName(repeated.select("file_id", F.lit("repeated_id").alias("reason")).distinct())
+        .unionByName(unknown.select("file_id", F.lit("unknown_room").alias("reason")).distinct())
+    )
+    arrived = files.groupBy("load_id").agg(F.max("received_at").alias("_arrived"))
+    return (
+        files.select("load_id", "file_id", "path", "received_at")
+        .join(reasons, "file_id")
+        .join(arrived, "load_id")
+        .orderBy("_arrived", "load_id", "received_at", "file_id", "reason")
+        .select("load_id", "file_id", "path", F.col("received_at").cast("timestamp").alias("received_at"), "reason")
+    )

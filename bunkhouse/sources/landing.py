@@ -33,19 +33,20 @@ BODY_END = "end of body"
 ROW_TAGS = {"rooms": "room", "students": "student"}
 
 
-def _fields(kind: str) -> tuple[str, ...]:
-    return ROOM_FIELDS if kind == "rooms" else STUDENT_FIELDS
+def required(field: str) -> Column:
+    """Whether records of the file's kind hold ``field``."""
+    return F.lit(True) if field in ROOM_FIELDS else F.col("kind") == "students"
 
 
-def _typed(kind: str, raw: Column) -> Column:
+def _typed(raw: Column) -> Column:
     """A raw record (flags ``p_<field>`` and texts) with ``id_value``, ``room_value``
     and ``birthday_value`` added, each NULL where its text does not convert."""
-    parts = [raw[f"p_{f}"].alias(f"p_{f}") for f in _fields(kind)]
-    parts += [raw[f].alias(f) for f in _fields(kind)]
+    parts = [raw["is_record"].alias("is_record")]
+    parts += [raw[f"p_{f}"].alias(f"p_{f}") for f in STUDENT_FIELDS]
+    parts += [raw[f].alias(f) for f in STUDENT_FIELDS]
     parts.append(int_from_text(raw["id"]).alias("id_value"))
-    if kind == "students":
-        parts.append(int_from_text(raw["room"]).alias("room_value"))
-        parts.append(parse_birthday(raw["birthday"]).alias("birthday_value"))
+    parts.append(int_from_text(raw["room"]).alias("room_value"))
+    parts.append(parse_birthday(raw["birthday"]).alias("birthday_value"))
     return F.struct(*parts)
 
 
@@ -58,93 +59,48 @@ def _int_reason(field: str, text: Column, value: Column) -> Column:
     )
 
 
-def _record_reason(kind: str, t: Column) -> Column:
+def _record_reason(t: Column) -> Column:
     """First failing rule of one typed record, or NULL when it is readable."""
-    reasons = [F.when(~t[f"p_{f}"], F.lit(f"missing_{f}")) for f in _fields(kind)]
-    reasons.append(_int_reason("id", t["id"], t["id_value"]))
-    if kind == "students":
-        reasons.append(_int_reason("room", t["room"], t["room_value"]))
-        reasons.append(F.when(t["birthday_value"].isNull(), F.lit("invalid_birthday")))
-    return F.coalesce(*reasons)
-
-
-def _record(kind: str, t: Column) -> Column:
-    parts = [t["id_value"].alias("id"), t["name"].alias("name")]
-    if kind == "students":
-        parts += [
-            t["room_value"].alias("room_id"),
-            t["birthday_value"].alias("birthday"),
-            t["sex"].alias("sex"),
-        ]
-    return F.struct(*parts)
+    return F.coalesce(
+        *[F.when(required(f) & ~t[f"p_{f}"], F.lit(f"missing_{f}")) for f in STUDENT_FIELDS],
+        _int_reason("id", t["id"], t["id_value"]),
+        _int_reason("room", t["room"], t["room_value"]),
+        F.when(required("birthday") & t["birthday_value"].isNull(), F.lit("invalid_birthday")),
+    )
 
 
-def _checked(raw_files: DataFrame, kind: str) -> DataFrame:
-    """From ``_file_reason`` and ``_raw`` records to ``reason`` and typed ``records``."""
-    typed = raw_files.select(
-        *FILE_COLUMNS, "_file_reason", F.transform("_raw", lambda r: _typed(kind, r)).alias("_t")
-    )
-    reasons = typed.select(
-        *FILE_COLUMNS,
-        "_file_reason",
-        "_t",
-        F.filter(
-            F.transform("_t", lambda t: _record_reason(kind, t)), lambda r: r.isNotNull()
-        ).alias("_reasons"),
-    )
-    decided = reasons.select(
-        *FILE_COLUMNS,
-        "_t",
-        F.coalesce(F.col("_file_reason"), F.try_element_at("_reasons", F.lit(1))).alias("reason"),
-    )
-    return decided.select(
-        *FILE_COLUMNS,
-        "reason",
-        F.when(F.col("reason").isNull(), F.transform("_t", lambda t: _record(kind, t))).alias(
-            "records"
-        ),
+def _record(t: Column) -> Column:
+    return F.struct(
+        t["id_value"].alias("id"),
+        t["name"].alias("name"),
+        t["room_value"].alias("room_id"),
+        t["birthday_value"].alias("birthday"),
+        t["sex"].alias("sex"),
     )
 
 
-def parse_json_files(files: DataFrame, kind: str) -> DataFrame:
-    """JSON files of one kind: file columns, ``reason`` and typed ``records``.
+def _json_record(e: Column) -> Column:
+    """A key is present when it exists in exact lower case, even with a JSON null
+    value; ids may be numbers or numeric text."""
+    found = {f: F.variant_get(e, f"$.{f}", "variant").isNotNull() for f in STUDENT_FIELDS}
+    is_object = found["id"] | F.try_variant_get(e, "$", "map<string, variant>").isNotNull()
+    texts = [F.when(required(f), F.variant_get(e, f"$.{f}", "string")).alias(f) for f in STUDENT_FIELDS]
+    return F.struct(is_object.alias("is_record"), *[c.alias(f"p_{f}") for f, c in found.items()], *texts)
 
-    A key is present when it exists in exact lower case, even with a JSON null
-    value; ids may be numbers or numeric text.
-    """
 
-    def raw(e: Column) -> Column:
-        fs = _fields(kind)
-        present = [F.variant_get(e, f"$.{f}", "variant").isNotNull().alias(f"p_{f}") for f in fs]
-        texts = [F.variant_get(e, f"$.{f}", "string").alias(f) for f in fs]
-        return F.struct(*present, *texts)
-
-    # The parser stops after the first value and ignores what follows.  Inside an
-    # outer array with a closing mark, a body of one whole value gives exactly
-    # two elements, so anything after that value shows.
-    whole = F.concat(F.lit("["), F.col("body"), F.lit(f', "{BODY_END}"]'))
-    doc = files.select(
-        *FILE_COLUMNS,
-        F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>").alias("_doc"),
-    )
-    items = doc.select(
-        *FILE_COLUMNS,
-        F.coalesce(F.size("_doc") != 2, F.lit(True)).alias("_bad_syntax"),
-        F.try_variant_get(F.get("_doc", F.lit(0)), "$", "array<variant>").alias("_items"),
-    )
-    raw_files = items.select(
-        *FILE_COLUMNS,
-        F.when(F.col("_bad_syntax"), F.lit("json_syntax"))
-        .when(F.col("_items").isNull(), F.lit("not_an_array"))
-        .alias("_file_reason"),
-        F.transform(F.coalesce(F.col("_items"), F.array()), raw).alias("_raw"),
-    )
-    return _checked(raw_files, kind)
+def _xml_record(e: Column) -> Column:
+    """A missing element is a refusal, and so is an empty id or room; any other empty
+    element is read as NULL."""
+    present = [e[f].isNotNull().alias(f"p_{f}") for f in STUDENT_FIELDS]
+    texts = [(e[f] if f in ("id", "room") else F.nullif(e[f], F.lit(""))).alias(f) for f in STUDENT_FIELDS]
+    return F.struct(F.lit(True).alias("is_record"), *present, *texts)
 
 
-def _xml_schema(kind: str) -> str:
-    fields = ", ".join(f"{f}: string" for f in _fields(kind))
-    return f"{ROW_TAGS[kind]} array<struct<{fields}>>, _corrupt_record string"
+def _xml_schema() -> str:
+    # A rooms file has no students and the other way round; equal record types
+    # let one expression read both.
+    fields = ", ".join(f"{f}: string" for f in STUDENT_FIELDS)
+    return ", ".join(f"{tag} array<struct<{fields}>>" for tag in ROW_TAGS.values()) + ", _corrupt_record string"
 
 
 # Keep element text exactly (spaces included), never map a text to NULL, and
@@ -168,43 +124,75 @@ def _is_record_list(kind: str) -> Column:
     text = F.regexp_replace("body", "(?s)<!--.*?-->", "")
     rest = F.regexp_replace(text, rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)", "")
     root = rest.rlike(rf"(?s)^\s*(?:<\?.*?\?>\s*)*<(\w+)(?:\s[^>]*)?(?:/>|>\s*</\1\s*>)\s*$")
-    names = "|".join(_fields(kind))
+    names = "|".join(ROOM_FIELDS if kind == "rooms" else STUDENT_FIELDS)
     exact = [F.regexp_count(text, F.lit(rf"{flag}<(?:{names})[\s/>]")) for flag in ("", "(?i)")]
     return root & (exact[0] == exact[1])
 
 
-def xml_elements(files: DataFrame, kind: str) -> DataFrame:
-    """XML files of one kind: file columns, ``_malformed`` and raw element ``_items``."""
-    doc = F.from_xml(F.col("body"), _xml_schema(kind), XML_OPTIONS)
-    return files.select(*FILE_COLUMNS, doc.alias("_doc"), _is_record_list(kind).alias("_list")).select(
-        *FILE_COLUMNS,
-        (F.col("_doc._corrupt_record").isNotNull() | ~F.col("_list")).alias("_malformed"),
-        F.coalesce(F.col(f"_doc.{ROW_TAGS[kind]}"), F.array()).alias("_items"),
-    )
+def _xml_doc() -> Column:
+    """The parsed body of an XML file, NULL for others."""
+    return F.from_xml(F.when(F.col("format") == "xml", F.col("body")), _xml_schema(), XML_OPTIONS)
 
 
-def parse_xml_files(files: DataFrame, kind: str) -> DataFrame:
-    """XML files of one kind: file columns, ``reason`` and typed ``records``.
+def _xml_malformed() -> Column:
+    is_list = F.when(F.col("kind") == "rooms", _is_record_list("rooms")).otherwise(_is_record_list("students"))
+    return F.col("_xml._corrupt_record").isNotNull() | ~is_list
 
-    A missing element is a refusal, and so is an empty id or room; any other empty
-    element is read as NULL.
-    """
 
-    def raw(e: Column) -> Column:
-        fs = _fields(kind)
-        present = [e[f].isNotNull().alias(f"p_{f}") for f in fs]
-        texts = [
-            (e[f] if f in ("id", "room") else F.nullif(e[f], F.lit(""))).alias(f) for f in fs
-        ]
-        return F.struct(*present, *texts)
+def _xml_items() -> Column:
+    tagged = F.when(F.col("kind") == "rooms", F.col("_xml.room")).otherwise(F.col("_xml.student"))
+    return F.coalesce(tagged, F.array())
+
 
-    parsed = xml_elements(files, kind)
-    raw_files = parsed.select(
+def typed_files(roster_files: DataFrame) -> DataFrame:
+    """Every file in one scan: file columns, ``_file_reason`` when its text as a
+    whole is unusable, and its records ``_t`` as texts, presence flags and values."""
+    # The JSON parser stops after the first value and ignores what follows.  Inside
+    # an outer array with a closing mark, a body of one whole value gives exactly
+    # two elements, so anything after that value shows.
+    is_json = F.col("format") == "json"
+    whole = F.concat(F.lit("["), F.when(is_json, F.col("body")), F.lit(f', "{BODY_END}"]'))
+    docs = roster_files.select(
+        *FILE_COLUMNS,
+        "body",
+        F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>").alias("_json"),
+        _xml_doc().alias("_xml"),
+    )
+    items = docs.select(
+        *FILE_COLUMNS,
+        F.when(is_json, F.when(F.coalesce(F.size("_json") != 2, F.lit(True)), F.lit("json_syntax")))
+        .when(F.col("format") == "xml", F.when(F.coalesce(_xml_malformed(), F.lit(True)), F.lit("xml_syntax")))
+        .otherwise(F.lit("unknown_format"))
+        .alias("_syntax"),
+        F.try_variant_get(F.get("_json", F.lit(0)), "$", "array<variant>").alias("_json_items"),
+        _xml_items().alias("_xml_items"),
+    )
+    raw = items.select(
+        *FILE_COLUMNS,
+        F.coalesce("_syntax", F.when(is_json & F.col("_json_items").isNull(), F.lit("not_an_array"))).alias("_syntax"),
+        F.when(is_json, F.transform(F.coalesce("_json_items", F.array()), _json_record))
+        .otherwise(F.transform("_xml_items", _xml_record))
+        .alias("_raw"),
+    )
+    typed = raw.select(*FILE_COLUMNS, "_syntax", F.transform("_raw", _typed).alias("_t"))
+    no_object = F.when(F.exists("_t", lambda t: ~t["is_record"]), F.lit("not_an_object"))
+    return typed.select(*FILE_COLUMNS, F.coalesce("_syntax", no_object).alias("_file_reason"), "_t")
+
+
+def parse_files(roster_files: DataFrame) -> DataFrame:
+    """Every file in one scan: file columns, ``reason`` and typed ``records``."""
+    broken = F.filter(F.transform("_t", _record_reason), lambda r: r.isNotNull())
+    reasons = typed_files(roster_files).select(*FILE_COLUMNS, "_file_reason", "_t", broken.alias("_reasons"))
+    decided = reasons.select(
+        *FILE_COLUMNS,
+        "_t",
+        F.coalesce(F.col("_file_reason"), F.try_element_at("_reasons", F.lit(1))).alias("reason"),
+    )
+    return decided.select(
         *FILE_COLUMNS,
-        F.when(F.col("_malformed"), F.lit("xml_syntax")).alias("_file_reason"),
-        F.transform("_items", raw).alias("_raw"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.transform("_t", _record)).alias("records"),
     )
-    return _checked(raw_files, kind)
 
 
 def spread_files(roster_files: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -220,20 +208,9 @@ def spread_files(roster_files: DataFrame, partitions: int | None = None) -> Data
     return roster_files.repartition(want, "file_id")
 
 
-def landing_of(roster_files: DataFrame, kind: str, fmt: str) -> DataFrame:
-    return roster_files.where((F.col("kind") == kind) & (F.col("format") == fmt))
-
-
-def parse_files(roster_files: DataFrame, kind: str, fmt: str | None = None) -> DataFrame:
-    """Files of one kind (both formats unless ``fmt`` is given), parsed."""
-    parts = []
-    for f in ("json", "xml") if fmt is None else (fmt,):
-        files = landing_of(roster_files, kind, f)
-        parts.append(parse_json_files(files, kind) if f == "json" else parse_xml_files(files, kind))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def landing_of(roster_files: DataFrame, kind: str, fmt: str | None = None) -> DataFrame:
+    files = roster_files.where(F.col("kind") == kind)
+    return files if fmt is None else files.where(F.col("format") == fmt)
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -251,32 +228,23 @@ def records(parsed: DataFrame) -> DataFrame:
 
 def read_rooms(roster_files: DataFrame, fmt: str | None = None) -> DataFrame:
     """Typed room rows ``load_id, file_id, id, name`` of every readable rooms file."""
-    return records(parse_files(roster_files, "rooms", fmt))
+    rooms = records(parse_files(landing_of(roster_files, "rooms", fmt)))
+    return rooms.select("load_id", "file_id", *ROOM_FIELDS)
 
 
 def read_students(roster_files: DataFrame, fmt: str | None = None) -> DataFrame:
     """Typed student rows ``load_id, file_id, id, name, room_id, birthday, sex``."""
-    return records(parse_files(roster_files, "students", fmt))
+    return records(parse_files(landing_of(roster_files, "students", fmt)))
 
 
 def rejected_files(roster_files: DataFrame) -> DataFrame:
     """Every landing file the readers refuse, with a short reason code."""
-    parts = [
-        parse_files(roster_files, kind)
-        .where(F.col("reason").isNotNull())
-        .select("file_id", "load_id", "path", "kind", "format", "reason")
-        for kind in ("rooms", "students")
-    ]
-    return parts[0].unionByName(parts[1])
-
-
-def file_status(roster_files: DataFrame) -> DataFrame:
-    """Every landing file with its reason code (NULL when readable)."""
-    parts = [
-        parse_files(roster_files, kind).select(*FILE_COLUMNS, "reason")
-        for kind in ("rooms", "students")
-    ]
-    return parts[0].unionByName(parts[1])
+    # As in ``records``: a filter right above the parse would be pushed below it
+    # and parse every file once more, in the few tasks that scan the table.
+    judged = parse_files(roster_files).select(
+        "file_id", "load_id", "path", "kind", "format", F.explode_outer(F.array("reason")).alias("reason")
+    )
+    return judged.where(F.col("reason").isNotNull())
 
 
 def cast_xml_ids(roster_files: DataFrame) -> DataFrame:
@@ -286,26 +254,13 @@ def cast_xml_ids(roster_files: DataFrame) -> DataFrame:
     ``file_id, field, id_text`` as in the file and ``value`` (NULL when the text,
     trimmed of surrounding white space, is not a signed decimal within 32 bits).
     """
-    parts = []
-    for kind in ("rooms", "students"):
-        fields = ("id",) if kind == "rooms" else ("id", "room")
-        items = xml_elements(landing_of(roster_files, kind, "xml"), kind).where(~F.col("_malformed"))
-        pairs = F.flatten(
-            F.transform(
-                "_items",
-                lambda e: F.array(
-                    *[F.struct(F.lit(f).alias("field"), e[f].alias("id_text")) for f in fields]
-                ),
-            )
-        )
-        parts.append(
-            items.select("file_id", F.explode(pairs).alias("p"))
-            .where(F.col("p.id_text").isNotNull())
-            .select(
-                "file_id",
-                "p.field",
-                "p.id_text",
-                int_from_text(F.col("p.id_text")).alias("value"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    docs = roster_files.where(F.col("format") == "xml").select(*FILE_COLUMNS, "body", _xml_doc().alias("_xml"))
+    items = docs.where(~_xml_malformed()).select("file_id", "kind", F.explode(_xml_items()).alias("e"))
+    texts = [
+        F.struct(F.lit(f).alias("field"), F.when(required(f), F.col("e")[f]).alias("id_text")) for f in ("id", "room")
+    ]
+    return (
+        items.select("file_id", F.explode(F.array(*texts)).alias("p"))
+        .where(F.col("p.id_text").isNotNull())
+        .select("file_id", "p.field", "p.id_text", int_from_text(F.col("p.id_text")).alias("value"))
+    )
