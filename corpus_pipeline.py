@@ -4,10 +4,16 @@ Each stage takes (spark, docs, folder) and returns the documents it leaves to
 the next one; the last returns where their pieces lie.  ``run`` stores every
 stage's result in the session's shared folder and reads it again, so a lost
 executor costs no more than the current stage.
+
+Documents differ widely in length.  Python tasks therefore receive them in
+batches of bounded bytes, not of a fixed number of rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,8 @@ from bunkhouse.llm.simhash import near_duplicates
 from bunkhouse.llm.toxicity import score_toxicity
 from bunkhouse.session import run_dir
 
+BATCH_SIZE = "8m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
@@ -65,12 +73,28 @@ STAGES = [
 ]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Hand rows to Python tasks in batches of about ``size`` while the block runs."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     target = run_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{target}/{number}"
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with batches_of(spark, BATCH_SIZE):
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{target}/{number}"
+            stage(spark, docs, folder).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
