@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import partial
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,15 @@ CACHED_WORDS = 400_000
 CACHED_PARTS = 600_000
 
 
+def ends_apart(stem: str) -> bool:
+    """Whether punctuation after the stem is a piece of its own: none, or a letter or digit, is before it.
+
+    Some letters end in a mark once they are normalised, and marks join punctuation.
+    """
+    last = stem[-1:]
+    return not last or (last if last.isascii() else normalize("NFC", last).lower()[-1]).isalnum()
+
+
 class OpenWindows:
     """Open windows by remaining capacity, in a segment tree of their numbers."""
 
@@ -86,6 +96,8 @@ class WordEncoder:
     Where the tokenizer takes a run of Latin letters as one lower-case piece,
     which a few probes tell, such words go straight to its model; that skips
     the bookkeeping of character positions, most of the time of a full call.
+    ASCII punctuation at a word's end is encoded apart where the tokenizer
+    parts it too; every other word is encoded whole.
     """
 
     PROBES = ("a", "thinking", "Wörterbuch", "déjà", "IMPOSSIBLE", "señorita", "ß")
@@ -96,6 +108,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_bytes = [token.encode() for token in self.added]
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -124,17 +138,26 @@ class WordEncoder:
             self.known.update(zip(new, map(self._whole, texts), strict=True))
             return
         stems = [text.rstrip(punctuation) for text in texts]
+        stems = [s if ends_apart(s) and not self._has_added(t) else t for t, s in zip(texts, stems, strict=True)]
         tails = [text[len(stem) :] for text, stem in zip(texts, stems, strict=True)]
-        stems = " ".join(stems).lower().split(" ")
         parts = self.parts
         for part in {*stems, *tails} - parts.keys():
-            latin = part.isascii() or max(part) < "\u0250"
-            parts[part] = self._letters(part) if latin and part.isalpha() else self._whole(part)
+            low = part.lower()
+            latin = low.isascii() or max(low) < "\u0250"
+            parts[part] = self._letters(low) if latin and low.isalpha() else self._whole(part)
         self.known.update((w, parts[s] + parts[t]) for w, s, t in zip(new, stems, tails, strict=True))
 
+    def _has_added(self, text: str) -> bool:
+        """Whether an added token, which is matched before anything else, may stand in the text."""
+        low = text.lower()
+        return any(token in low for token in self.added)
+
     def words(self, text: bytes) -> list[bytes]:
         """The text's words, A-Z as a-z where the tokenizer takes them as equal."""
-        return text.lower().split() if self.direct else text.split()
+        if not self.direct:
+            return text.split()
+        low = text.lower()
+        return (text if any(token in low for token in self.added_bytes) else low).split()
 
     def encode(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.known.__getitem__, words))
