@@ -33,39 +33,43 @@ class Rule(NamedTuple):
 
 
 class Level(NamedTuple):
-    """One Bloom filter: its bits as 64-bit words, and its number of hashes."""
+    """One Bloom filter: its bits as 64-bit words, its number of hashes, and its place in the cascade.
+
+    The place seeds the hashes, so keys that one level can't tell apart differ in a later one.
+    """
 
     words: list[int]
     hashes: int
+    number: int
 
     def has(self, key: Column) -> Column:
         """Whether all of the key's bits are set."""
         size = 64 * len(self.words)
         table = F.lit(self.words)
-        bits = (_bit(key, i, size) for i in range(self.hashes))
+        bits = (_bit(key, self.number, i, size) for i in range(self.hashes))
         return reduce(Column.__and__, (F.getbit(table[_word(b)], (b % 64).cast("int")) == 1 for b in bits))
 
 
-def _bit(key: Column, number: int, size: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(number)), F.lit(size))
+def _bit(key: Column, level: int, number: int, size: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(level), F.lit(number)), F.lit(size))
 
 
 def _word(bit: Column) -> Column:
     return F.floor(bit / 64).cast("int")
 
 
-def _level(keys: DataFrame, count: int, miss: float) -> Level:
+def _level(keys: DataFrame, count: int, miss: float, number: int) -> Level:
     """A filter over column ``key`` that wrongly has other keys with chance ``miss``."""
     hashes = max(1, round(-math.log2(miss)))
     size = 64 * max(1, math.ceil(count * hashes / math.log(2) / 64))
-    bits = keys.select(F.explode(F.array(*[_bit(F.col("key"), i, size) for i in range(hashes)])).alias("bit"))
+    bits = keys.select(F.explode(F.array(*[_bit(F.col("key"), number, i, size) for i in range(hashes)])).alias("bit"))
     words = bits.groupBy(_word(F.col("bit")).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")
     )
     table = [0] * (size // 64)
     for row in words.collect():
         table[row["word"]] = row["bits"]
-    return Level(table, hashes)
+    return Level(table, hashes, number)
 
 
 def build_cascade(listed: DataFrame, others: DataFrame) -> list[Level]:
@@ -80,7 +84,7 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> list[Level]:
     held, left, levels = inside.count(), others.count(), []
     while held:
         miss = 0.5 if levels else min(0.5, held / max(left, 1))
-        levels.append(_level(inside, held, miss))
+        levels.append(_level(inside, held, miss, len(levels)))
         outside = outside.where(levels[-1].has(F.col("key"))).checkpoint()
         inside, outside = outside, inside
         held, left = inside.count(), held

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.llm.archives import archive_pages
 from bunkhouse.llm.main_text import extract_main_text
-from bunkhouse.llm.url_filter import Rule, filter_urls
+from bunkhouse.llm.url_filter import Rule, build_cascade, contains, filter_urls
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body>
 <div class="cookie-notice">We use cookies. <button>OK</button></div>
@@ -44,6 +44,12 @@ def test_longest_fitting_rule_decides(spark):
     assert filter_urls(pages, []).where("verdict = 'allow'").count() == len(want)
 
 
+def test_cascade_tells_many_listed_keys(spark):
+    keys = spark.range(21_000).select("id", F.concat(F.lit("a.org/"), "id").alias("key"))
+    levels = build_cascade(keys.where("id < 1000").select("key"), keys.where("id >= 1000").select("key"))
+    assert keys.where(contains(levels, F.col("key")) != (F.col("id") < 1000)).count() == 0
+
+
 def test_archived_pages_come_back_with_their_revisits(spark):
     same = "<p>" + "é" * 100
     htmls = {5: same, 3: same, 9: same, 1: "short", 2: "short", 4: None, 6: "", 7: "x" * 300_000}
