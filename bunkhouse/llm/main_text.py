@@ -40,6 +40,11 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "nav ol p pre section table ul".split()
 )
+#: Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ITEMS = frozenset("li dt dd tr td th".split())
+#: Hidden elements that don't hold their like.  Without an end tag they end at the next block.
+FLAT = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])", re.IGNORECASE) for tag in ("button", "select", "noscript")}
 MARKS = re.compile(r"[.,;:!?]")
 TRAINING_PAGES = 1500
 #: Price, in characters, of deciding an element otherwise than its parent.
@@ -50,7 +55,8 @@ class Page:
     """A page's elements in page order, and its pieces of text with their element.
 
     Tolerates missing end tags: an element ends with its parent at the latest, a
-    paragraph with the next block, and an item with the next one.
+    paragraph with the next block, and an item with the next one.  The head ends
+    where the body or anything that only a body holds starts.
     """
 
     def __init__(self, source: str) -> None:
@@ -58,11 +64,14 @@ class Page:
         self.pieces: list[tuple[int, str]] = []
         self.links = [False]
         stack, tags, at, hidden = [0], [""], 0, 0
+        endless: set[int] = set()
         size = len(source)
         while at < size:
             start = source.find("<", at)
             found = TOKEN.match(source, start) if start >= 0 else None
             stop = size if start < 0 else start if found else start + 1
+            if hidden and tags[-1] == "head" and source[at:stop].strip():
+                hidden -= self._close(stack, tags, len(tags) - 1)
             if stop > at and not hidden:
                 self.pieces.append((stack[-1], source[at:stop]))
             at = stop if found is None else found.end()
@@ -75,9 +84,15 @@ class Page:
                 if tag not in INLINE:
                     self.pieces.append((-1, " "))
                 continue
+            if endless and (tag in ENDS_PARAGRAPH or tag in ITEMS or tag in FLAT or tag == "body"):
+                if left := next((i for i, node in enumerate(stack) if node in endless), 0):
+                    hidden -= self._close(stack, tags, left)
+                endless.clear()
+            if hidden and (tags[-1] == "head" and tag not in IN_HEAD or tag == "body" and "head" in tags):
+                hidden -= self._close(stack, tags, tags.index("head"))
             if tag in ENDS_PARAGRAPH and "p" in tags:
                 hidden -= self._close(stack, tags, len(tags) - 1 - tags[::-1].index("p"))
-            elif tag in ("li", "dt", "dd", "tr", "td", "th", "option") and tags[-1] == tag:
+            elif (tag in ITEMS or tag == "option") and tags[-1] == tag:
                 hidden -= self._close(stack, tags, len(tags) - 1)
             if tag not in INLINE:
                 self.pieces.append((-1, " "))
@@ -93,6 +108,8 @@ class Page:
             stack.append(len(self.parents) - 1)
             tags.append(tag)
             hidden += tag in HIDDEN
+            if tag in FLAT and not ((after := FLAT[tag].search(source, at)) and after[1]):
+                endless.add(stack[-1])
             if tag in RAW:
                 close = re.compile(f"</{tag}", re.IGNORECASE).search(source, at)
                 at = close.start() if close else size

@@ -29,6 +29,22 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_main_text_needs_no_end_tags_of_hidden_elements(spark):
+    page = PAGE.format(1)
+    start = "<main><h1>"
+    pages = [
+        page.replace("</head>", ""),
+        page.replace("</head><body>", ""),
+        page.replace("</head>", "<noscript><link rel=x>"),
+        page.replace("</button>", ""),
+        page.replace(start, "<main><select><option>One<option>Two<h1>"),
+        page.replace(start, "<main><noscript>Turn scripts on<h1>"),
+        page.replace(start, "<main><noscript><div>Turn scripts on</div></noscript><button><div>OK</div></button><h1>"),
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    assert {r["page_id"]: r["main_text"] for r in extract_main_text(rows).collect()} == dict.fromkeys(range(len(pages)), TEXT)
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = [Rule("com", "/", True), Rule("a.com", "/x/", False), Rule("w.a.com", "/x/", True), Rule("net", "/b", False)]
     want = {
