@@ -29,23 +29,32 @@ BATCH_SIZE = "8m"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    scored = score_toxicity(docs, learnable_labels(spark, folder), threshold=TOXIC)
-    rejected = scored.where(F.col("score") >= TOXIC).select(F.col("id").alias("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the toxicity model doesn't reject, each with a number of its own, ``row_no``."""
+    scored = score_toxicity(docs, learnable_labels(spark, folder), threshold=TOXIC, with_rows=True)
+    return scored.where(F.col("score") < TOXIC).select("row.*").withColumn("row_no", F.monotonically_increasing_id())
+
+
+def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Exactly one document of each group: the smallest id, and of equal ids the smallest number.
+
+    ``groups`` holds every ``row_no`` as ``id``, with its group.  Documents
+    without an id come last.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_no")
+    placed = groups.select(F.col("id").alias("row_no"), group).join(docs.select("row_no", "doc_id"), "row_no")
+    first = placed.groupBy(group).agg(F.min(order).alias("first")).select("first.row_no")
+    return docs.join(first, "row_no", "left_semi").select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with the same text but for white space."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return first_of_each(docs, exact_duplicates(docs, "row_no"), "keep_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    dropped = groups.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(docs, "row_no", shingle_words=4, max_bits=4)
+    return first_of_each(docs, groups, "component_id").drop("row_no")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
