@@ -26,9 +26,11 @@ BLANK = r"[\x20\x09-\x0D]+"
 CORE = 0.6
 STEPS = 3
 LEAST_ROWS = 60
-#: Squared distances: the median of chi-squared with five degrees of freedom, and the most a kept document has.
-MEDIAN, CUTOFF = 4.351, 45.0
-#: Spread, in thousandths, that every statistic may always have.
+#: Squared distances: the median and the 0.999 quantile of chi-squared with five degrees of freedom.
+#: A kept document has the latter at most.
+MEDIAN, CUTOFF = 4.351, 20.515
+#: Spread, in thousandths, that every statistic may always have: well under its range by the
+#: root of CUTOFF, so that each can reject a document on its own.
 FLOORS = (300, 40, 150, 110, 60)
 SIZE = len(FLOORS)
 PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
