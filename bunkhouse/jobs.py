@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.dates import DEFAULT_AS_OF, age_on
 from bunkhouse.operators import checks, reports
-from bunkhouse.plans import appends, batches, layouts, loads, refresh
+from bunkhouse.plans import appends, batches, history, layouts, loads, refresh, roster
 from bunkhouse.schema import STUDENT_FIELDS
 from bunkhouse.session import ensure_checkpoint_dir, run_dir
 from bunkhouse.sources import feeds, files, landing
@@ -160,11 +160,13 @@ def load_file_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_listed_files(listing: DataFrame, refused_path: str) -> DataFrame:
     """Rooms and students of the loads in ``listing`` (``load_id, kind, path``).
 
-    Refused loads give no row; the files that could not be read are written to
-    ``refused_path`` with their reasons.
+    Refused loads give no row; their faulty files are written to ``refused_path``,
+    a row per reason.  Only refused loads are read a second time, to find the reasons.
     """
     parsed = loads.parse_landing(files.read_listed(listing))
-    parsed.status.where(F.col("reason").isNotNull()).select("load_id", "path", "reason").write.parquet(refused_path)
+    refused = loads.load_outcomes(parsed).where("NOT accepted").select("load_id").checkpoint()
+    faults = loads.file_reasons(files.read_listed(listing.join(refused, "load_id", "left_semi")))
+    faults.select("load_id", "path", "reason").write.parquet(refused_path)
     return loads.accepted_rows(parsed)
 
 
@@ -229,6 +231,25 @@ def validate_and_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.validate_and_publish_feeds(spark, rooms, students, run_dir(spark, "feeds"))
 
 
+def publish_clean_roster(spark: SparkSession, data_dir: str, database: str = roster.DATABASE) -> DataFrame:
+    """Publish the valid rows of both feeds as ``database.rooms`` and ``database.students``."""
+    folder = run_dir(spark, "roster")
+    tables = roster.NamedTables(spark, database)
+    tables.publish(*roster.clean_roster(*_feeds(spark, data_dir), f"{folder}/judged"), f"{folder}/tables")
+    return roster.stacked(tables.rooms(), tables.students())
+
+
+def find_students(
+    spark: SparkSession,
+    room_id: int = 2,
+    born_from: dt.date = dt.date(1998, 3, 1),
+    born_to: dt.date = dt.date(1998, 3, 31),
+    database: str = roster.DATABASE,
+) -> DataFrame:
+    """Look up students by room and by birthday in the published tables."""
+    return roster.NamedTables(spark, database).find_students(room_id, born_from, born_to)
+
+
 def append_rows(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     root = store_root or run_dir(spark, "append")
     return refresh.append_accepted_loads(spark, _landing(spark, data_dir), root)
@@ -317,6 +338,12 @@ def merge_student_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each student's record, from the clean roster through all batches."""
+    rooms, students = roster.clean_roster(*_feeds(spark, data_dir), f"{run_dir(spark, 'history')}/judged")
+    return history.student_versions(students, batches.judged_rows(feeds.student_batches(spark, data_dir), rooms))
+
+
 def stream_student_batches(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:

@@ -238,6 +238,7 @@ def _file_faults() -> Column:
 def file_reasons(roster_files: DataFrame) -> DataFrame:
     """Every faulty file of every refused load, one row per reason, in arrival order.
 
+    A large file may come as several rows of one ``file_id``.
     Repeated ids and unknown rooms concern a load as a whole, so they are
     judged only where all its files could be read with all fields and ids.
     """
@@ -259,12 +260,14 @@ def file_reasons(roster_files: DataFrame) -> DataFrame:
     unknown = wanted.join(known, ["load_id", "room"], "left_anti")
     reasons = (
         files.select("file_id", F.explode("faults").alias("reason"))
-        .unionByName(repeated.select("file_id", F.lit("repeated_id").alias("reason")).distinct())
-        .unionByName(unknown.select("file_id", F.lit("unknown_room").alias("reason")).distinct())
+        .unionByName(repeated.select("file_id", F.lit("repeated_id").alias("reason")))
+        .unionByName(unknown.select("file_id", F.lit("unknown_room").alias("reason")))
+        .distinct()
     )
     arrived = files.groupBy("load_id").agg(F.max("received_at").alias("_arrived"))
     return (
         files.select("load_id", "file_id", "path", "received_at")
+        .distinct()
         .join(reasons, "file_id")
         .join(arrived, "load_id")
         .orderBy("_arrived", "load_id", "received_at", "file_id", "reason")

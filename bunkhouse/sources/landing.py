@@ -2,8 +2,8 @@
 
 JSON files hold one top-level array of objects; XML files hold a root element
 whose children are records with one sub-element per field.  Parsing runs
-JVM-side (``try_parse_json`` into VARIANT, ``from_xml``), and the checks on the
-records of a file run as higher-order functions over that file's array, so
+on whole columns (``try_parse_json`` into VARIANT, an Arrow function for XML, whose
+records may have any name), and the checks on the records of a file run as higher-order functions over that file's array, so
 deciding whether a file is readable needs no shuffle.  A file is parsed in one
 task, which bounds the work per task by the size of one file.
 
@@ -21,6 +21,9 @@ evaluates the rules again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,6 @@ from bunkhouse.schema import ROOM_FIELDS, STUDENT_FIELDS
 
 FILE_COLUMNS = ("file_id", "load_id", "kind", "format", "path", "received_at")
 BODY_END = "end of body"
-ROW_TAGS = {"rooms": "room", "students": "student"}
 
 
 def required(field: str) -> Column:
@@ -51,11 +53,10 @@ def _typed(raw: Column) -> Column:
 
 
 def _int_reason(field: str, text: Column, value: Column) -> Column:
-    """Reason code when a present, non-NULL id text is not a 32-bit integer."""
-    return (
-        F.when(text.isNull(), F.lit(None))
-        .when(~text.rlike(INT_TEXT), F.lit(f"{field}_not_integer"))
-        .when(value.isNull(), F.lit(f"{field}_out_of_range"))
+    """Reason code when a required id is missing or its text is no 32-bit integer."""
+    is_text = F.coalesce(text.rlike(INT_TEXT), F.lit(False))
+    return F.when(required(field) & ~is_text, F.lit(f"{field}_not_integer")).when(
+        required(field) & value.isNull(), F.lit(f"{field}_out_of_range")
     )
 
 
@@ -96,52 +97,36 @@ def _xml_record(e: Column) -> Column:
     return F.struct(F.lit(True).alias("is_record"), *present, *texts)
 
 
-def _xml_schema() -> str:
-    # A rooms file has no students and the other way round; equal record types
-    # let one expression read both.
-    fields = ", ".join(f"{f}: string" for f in STUDENT_FIELDS)
-    return ", ".join(f"{tag} array<struct<{fields}>>" for tag in ROW_TAGS.values()) + ", _corrupt_record string"
-
-
-# Keep element text exactly (spaces included), never map a text to NULL, and
-# report a document that is not well-formed instead of failing the job.
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreSurroundingSpaces": "false",
-    "nullValue": "\u0000",
-}
+def _xml_elements() -> Callable[[Column], Column]:
+    """Reads each XML text as the texts of its records' fields, NULL if it isn't well-formed.
 
-
-def _is_record_list(kind: str) -> Column:
-    """Whether the body is one root element that holds records only.
-
-    XML names are case-sensitive, while ``from_xml`` follows the session, skips
-    other elements and stops at the root's end.  So the text is looked at
-    without its comments and records: the root alone must be left.
+    Records are the children of the root, whatever their names.  A field without
+    an element is NULL, an empty element an empty text.
     """
-    tag = ROW_TAGS[kind]
-    text = F.regexp_replace("body", "(?s)<!--.*?-->", "")
-    rest = F.regexp_replace(text, rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)", "")
-    root = rest.rlike(rf"(?s)^\s*(?:<\?.*?\?>\s*)*<(\w+)(?:\s[^>]*)?(?:/>|>\s*</\1\s*>)\s*$")
-    names = "|".join(ROOM_FIELDS if kind == "rooms" else STUDENT_FIELDS)
-    exact = [F.regexp_count(text, F.lit(rf"{flag}<(?:{names})[\s/>]")) for flag in ("", "(?i)")]
-    return root & (exact[0] == exact[1])
+    fields = STUDENT_FIELDS
 
+    @F.arrow_udf(f"array<struct<{', '.join(f'{f}: string' for f in fields)}>>")
+    def elements(bodies: pa.Array) -> pa.Array:
+        from xml.etree import ElementTree
 
-def _xml_doc() -> Column:
-    """The parsed body of an XML file, NULL for others."""
-    return F.from_xml(F.when(F.col("format") == "xml", F.col("body")), _xml_schema(), XML_OPTIONS)
+        def records(body: str | None) -> list[dict[str, str]] | None:
+            if body is None:
+                return None
+            try:
+                root = ElementTree.fromstring(body)
+            except (ElementTree.ParseError, ValueError):
+                return None
+            return [{e: found.text or "" for e in fields if (found := child.find(e)) is not None} for child in root]
 
+        record = pa.struct([(f, pa.string()) for f in fields])
+        return pa.array([records(body) for body in bodies.to_pylist()], pa.list_(record))
 
-def _xml_malformed() -> Column:
-    is_list = F.when(F.col("kind") == "rooms", _is_record_list("rooms")).otherwise(_is_record_list("students"))
-    return F.col("_xml._corrupt_record").isNotNull() | ~is_list
+    return elements
 
 
 def _xml_items() -> Column:
-    tagged = F.when(F.col("kind") == "rooms", F.col("_xml.room")).otherwise(F.col("_xml.student"))
-    return F.coalesce(tagged, F.array())
+    """The records of an XML file as texts, NULL for other files and malformed ones."""
+    return _xml_elements()(F.when(F.col("format") == "xml", F.col("body")))
 
 
 def typed_files(roster_files: DataFrame) -> DataFrame:
@@ -156,22 +141,22 @@ def typed_files(roster_files: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         "body",
         F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>").alias("_json"),
-        _xml_doc().alias("_xml"),
+        _xml_items().alias("_xml_items"),
     )
     items = docs.select(
         *FILE_COLUMNS,
         F.when(is_json, F.when(F.coalesce(F.size("_json") != 2, F.lit(True)), F.lit("json_syntax")))
-        .when(F.col("format") == "xml", F.when(F.coalesce(_xml_malformed(), F.lit(True)), F.lit("xml_syntax")))
+        .when(F.col("format") == "xml", F.when(F.col("_xml_items").isNull(), F.lit("xml_syntax")))
         .otherwise(F.lit("unknown_format"))
         .alias("_syntax"),
         F.try_variant_get(F.get("_json", F.lit(0)), "$", "array<variant>").alias("_json_items"),
-        _xml_items().alias("_xml_items"),
+        "_xml_items",
     )
     raw = items.select(
         *FILE_COLUMNS,
         F.coalesce("_syntax", F.when(is_json & F.col("_json_items").isNull(), F.lit("not_an_array"))).alias("_syntax"),
         F.when(is_json, F.transform(F.coalesce("_json_items", F.array()), _json_record))
-        .otherwise(F.transform("_xml_items", _xml_record))
+        .otherwise(F.transform(F.coalesce("_xml_items", F.array()), _xml_record))
         .alias("_raw"),
     )
     typed = raw.select(*FILE_COLUMNS, "_syntax", F.transform("_raw", _typed).alias("_t"))
@@ -254,8 +239,8 @@ def cast_xml_ids(roster_files: DataFrame) -> DataFrame:
     ``file_id, field, id_text`` as in the file and ``value`` (NULL when the text,
     trimmed of surrounding white space, is not a signed decimal within 32 bits).
     """
-    docs = roster_files.where(F.col("format") == "xml").select(*FILE_COLUMNS, "body", _xml_doc().alias("_xml"))
-    items = docs.where(~_xml_malformed()).select("file_id", "kind", F.explode(_xml_items()).alias("e"))
+    docs = roster_files.where(F.col("format") == "xml").select("file_id", "kind", _xml_items().alias("items"))
+    items = docs.select("file_id", "kind", F.explode("items").alias("e"))
     texts = [
         F.struct(F.lit(f).alias("field"), F.when(required(f), F.col("e")[f]).alias("id_text")) for f in ("id", "room")
     ]

@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bunkhouse.plans import loads
 from bunkhouse.sources import landing
@@ -204,7 +205,9 @@ def test_json_and_xml_give_the_same_rows(spark, recs):
         ("xml", "<rooms><room><id></id><name>a</name></room></rooms>"),
         ("xml", "<rooms><room><id/><name>a</name></room></rooms>"),
         ("xml", "<rooms><room><id>1</id><name>a</name></room></rooms><x>"),
-        ("xml", "<rooms><room><id>1</id><name>a</name></room><hall><id>2</id><name>b</name></hall></rooms>"),
+        ("xml", "<rooms><room><id>1</id><name>a</name></room><hall><id>2</id></hall></rooms>"),
+        ("xml", "<rooms><id>1</id><name>a</name></rooms>"),
+        ("json", '[{"id": null, "name": "a"}]'),
         ("xml", "<rooms><room><ID>1</ID><name>a</name></room></rooms>"),
     ],
 )
@@ -218,3 +221,23 @@ def test_comments_and_declarations_around_the_root_are_accepted(spark):
     body = '<?xml version="1.0"?>\n<!-- a -->\n<rooms><room><id>1</id><name>a</name></room></rooms>\n<!-- b -->\n'
     files = spark.createDataFrame([(1, 1, "rooms", "xml", "p", T0, body)], SCHEMA)
     assert landing.read_rooms(files).count() == 1
+
+
+def test_xml_records_are_the_children_of_the_root_whatever_their_names(spark):
+    body = (
+        "<halls><hall><id>1</id><name><![CDATA[</room> & co]]></name></hall>"
+        "<room><id>2</id><name>b<!-- c --></name></room></halls>"
+    )
+    files = spark.createDataFrame([(1, 1, "rooms", "xml", "p", T0, body)], SCHEMA)
+    assert {(r["id"], r["name"]) for r in landing.read_rooms(files).collect()} == {(1, "</room> & co"), (2, "b")}
+    assert landing.rejected_files(files).count() == 0
+    assert {r["id_text"] for r in landing.cast_xml_ids(files).collect()} == {"1", "2"}
+
+
+def test_refused_files_are_those_with_reasons_of_their_own(spark, data_root):
+    files = spark.read.parquet(f"{data_root}/sf0.1/roster_files.parquet")
+    of_whole_loads = ("missing_name", "long_name", "long_sex", "repeated_id", "unknown_room")
+    named = loads.file_reasons(files).where(~F.col("reason").isin(*of_whole_loads)).select("file_id").distinct()
+    refused = landing.rejected_files(files).select("file_id")
+    assert refused.count() > 0
+    assert refused.exceptAll(named).count() == 0 and named.exceptAll(refused).count() == 0

@@ -12,7 +12,7 @@ import pytest
 
 from bunkhouse import jobs
 from bunkhouse.operators import check_sql, report_sql
-from bunkhouse.plans import batch_sql
+from bunkhouse.plans import batch_sql, roster_sql
 
 CASES = {
     "room_student_counts": (jobs.room_student_counts, report_sql.ROOM_STUDENT_COUNTS_SQL),
@@ -43,6 +43,8 @@ CASES = {
     "quarantine_reasons": (jobs.quarantine_reasons, batch_sql.QUARANTINE_REASONS_SQL),
     "merge_student_batches": (jobs.merge_student_batches, batch_sql.MERGE_STUDENT_BATCHES_SQL),
     "room_occupancy_history": (jobs.room_occupancy_history, batch_sql.ROOM_OCCUPANCY_HISTORY_SQL),
+    "publish_clean_roster": (jobs.publish_clean_roster, roster_sql.CLEAN_ROSTER_SQL),
+    "student_history": (jobs.student_history, roster_sql.STUDENT_HISTORY_SQL),
     "room_counts_after_appends": (
         jobs.room_counts_after_appends,
         batch_sql.ROOM_COUNTS_AFTER_APPENDS_SQL,
