@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bunkhouse.llm.simhash import near_duplicates
 from bunkhouse.llm.suffix_tree import score_texts
 from bunkhouse.llm.toxicity import score_toxicity
 from bunkhouse.llm.url_filter import Rule, filter_urls
+from bunkhouse.llm.vector_codes import encode_vectors
 
 #: Documents with this toxicity score or more are rejected.
 TOXIC = 0.3
@@ -118,3 +121,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     found = extract_main_text(pages).withColumnRenamed("main_text", "text")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, its error and that of its label."""
+    codes, codebooks = encode_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    entries = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(entries).alias("codebooks_sha256"),
+    )
