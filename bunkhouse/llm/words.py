@@ -49,10 +49,14 @@ class SpanHasher:
         )
 
     def load(self, data: np.ndarray) -> None:
-        if len(data) >= len(self.powers):
-            self.reserve(2 * len(data))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.powers[: len(data)], out=self.sums[1:])
+        self.load_codes(self.codes[data])
+
+    def load_codes(self, codes: np.ndarray) -> None:
+        """Take a sequence of any things, each given as an evenly spread 64-bit code."""
+        if len(codes) >= len(self.powers):
+            self.reserve(2 * len(codes))
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * self.powers[: len(codes)], out=self.sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
