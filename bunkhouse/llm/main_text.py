@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.llm.boosting import Trees, fit
 from bunkhouse.llm.example_pages import PageMaker
+from bunkhouse.llm.sending import received, send
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.DOTALL
@@ -51,6 +53,14 @@ TRAINING_PAGES = 1500
 SWITCH = 4.0
 
 
+def _last(tags: list[str], tag: str) -> int:
+    """Place of the innermost open ``tag``.  Those passed over end with it, so a page's searches add up to its size."""
+    at = len(tags) - 1
+    while tags[at] != tag:
+        at -= 1
+    return at
+
+
 class Page:
     """A page's elements in page order, and its pieces of text with their element.
 
@@ -64,6 +74,7 @@ class Page:
         self.pieces: list[tuple[int, str]] = []
         self.links = [False]
         stack, tags, at, hidden = [0], [""], 0, 0
+        self._open = Counter(tags)
         endless: set[int] = set()
         size = len(source)
         while at < size:
@@ -79,8 +90,8 @@ class Page:
                 continue
             tag = found[2].lower()
             if found[1]:
-                if tag in tags:
-                    hidden -= self._close(stack, tags, len(tags) - 1 - tags[::-1].index(tag))
+                if self._open[tag]:
+                    hidden -= self._close(stack, tags, _last(tags, tag))
                 if tag not in INLINE:
                     self.pieces.append((-1, " "))
                 continue
@@ -88,10 +99,10 @@ class Page:
                 if left := next((i for i, node in enumerate(stack) if node in endless), 0):
                     hidden -= self._close(stack, tags, left)
                 endless.clear()
-            if hidden and (tags[-1] == "head" and tag not in IN_HEAD or tag == "body" and "head" in tags):
+            if hidden and (tags[-1] == "head" and tag not in IN_HEAD or tag == "body" and self._open["head"]):
                 hidden -= self._close(stack, tags, tags.index("head"))
-            if tag in ENDS_PARAGRAPH and "p" in tags:
-                hidden -= self._close(stack, tags, len(tags) - 1 - tags[::-1].index("p"))
+            if tag in ENDS_PARAGRAPH and self._open["p"]:
+                hidden -= self._close(stack, tags, _last(tags, "p"))
             elif (tag in ITEMS or tag == "option") and tags[-1] == tag:
                 hidden -= self._close(stack, tags, len(tags) - 1)
             if tag not in INLINE:
@@ -107,6 +118,7 @@ class Page:
             self.ends.append(0)
             stack.append(len(self.parents) - 1)
             tags.append(tag)
+            self._open[tag] += 1
             hidden += tag in HIDDEN
             if tag in FLAT and not ((after := FLAT[tag].search(source, at)) and after[1]):
                 endless.add(stack[-1])
@@ -120,6 +132,7 @@ class Page:
         for node in stack[left:]:
             self.ends[node] = len(self.parents)
         hidden = sum(tag in HIDDEN for tag in tags[left:])
+        self._open.subtract(tags[left:])
         del stack[left:], tags[left:]
         return hidden
 
@@ -200,7 +213,7 @@ def train(pages: int = TRAINING_PAGES, seed: int = 7) -> tuple[dict[str, float],
 
 
 def _extract(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    scores, trees = model.value
+    scores, trees = received(model)
     for batch in batches:
         texts = []
         for at in range(0, batch.num_rows, 200):
@@ -217,11 +230,11 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """``pages`` without the html and with ``main_text``, the article's text.
 
     Character references are decoded and white space becomes single spaces.
-    NULL, empty and pure-markup pages give an empty text.  An input column named
+    NULL, empty and pure-markup pages give an empty text.  Repeated rows have a text each.  An input column named
     ``main_text`` is replaced.
     """
     others = [pages[c] for c in pages.columns if c not in (html_column, "main_text")]
     rows = pages.select(F.struct(F.lit(0).alias("__0"), *others).alias("row"), F.col(html_column).alias("html"))
-    model = pages.sparkSession.sparkContext.broadcast(train())
+    model = send(pages.sparkSession, train())
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(partial(_extract, model=model), f"row {kind}, main_text string").select("row.*", "main_text").drop("__0")

@@ -1,6 +1,6 @@
 """Score texts by a probabilistic suffix tree learnt from a corpus.
 
-A text is read as its lower-cased words with one space between them and an end
+A text is read as its lower-cased words, each with one space after it, and an end
 mark, byte by byte.  Every partition counts which byte follows which context of
 up to DEPTH bytes.  Contexts common enough to judge become nodes of the tree; a
 node keeps a distribution of its own only if it diverges from its shorter
@@ -11,9 +11,10 @@ A byte's probability comes from the longest suffix of the text before it that
 has a distribution.  As automaton states, the contexts give it with one look-up
 per byte, for thousands of stretches of text at once.
 
-The words' own counts, for a plain one-word score beside the tree's, grow with
-the corpus.  Tasks receive a bounded number of the most
-frequent ones; the other words of each text are joined with their counts.
+The tree has a bounded size, so that every task can hold it.  What grows with the corpus
+are the words' own counts: a word's chance is a fixed mix of its share of the corpus
+and of what the tree gives its spelling after the text before it.  Tasks receive a
+bounded number of the most frequent words; the others are joined with their counts.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.sending import received, send
 from bunkhouse.llm.words import LOWER, SpanHasher, mixed, slices, split
 from bunkhouse.session import run_dir
 
@@ -35,7 +37,8 @@ DEPTH = 5
 END = 10
 WORDS, BYTES, TEXTS = 0, 1, 2
 FREQUENT_WORDS = 1 << 18
-HELD_COUNTS = 1 << 22
+HELD_COUNTS = 1 << 20
+WORD_SHARE = 0.2
 SMOOTHING = 12.0
 LEAST_GAIN = 2.0
 COLUMNS = 2048
@@ -43,7 +46,7 @@ COLUMNS = 2048
 
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts, each after DEPTH end marks and closed by one, and each one's start."""
-    parts = [b" ".join((x or b"").split()) for x in texts.cast(pa.binary()).to_pylist()]
+    parts = [b" ".join((*(x or b"").split(), b"")) for x in texts.cast(pa.binary()).to_pylist()]
     head = bytes([END]) * DEPTH
     data = b"".join(x for part in parts for x in (head, part, head[:1]))
     return LOWER[np.frombuffer(data, np.uint8)], np.cumsum([0, *(len(p) + DEPTH + 1 for p in parts)])
@@ -71,7 +74,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = batch.column(0)
         texts += len(column)
-        for a, b in slices(column, 4 << 20):
+        for a, b in slices(column):
             data, starts, ends, _ = split(column[a:b])
             hasher.load(data)
             held[WORDS].append(np.unique(hasher.spans(starts, ends), return_counts=True))
@@ -107,8 +110,8 @@ class Tree:
     chances: np.ndarray
     size: int
 
-    def text_scores(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each text, summed over its bytes and end mark."""
+    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each word of all texts, with its space, and of each text's end."""
         data, heads = _stream(texts)
         length = -(-len(data) // COLUMNS)
         symbols = np.full(DEPTH + COLUMNS * length, self.classes[END], np.int32)
@@ -123,8 +126,20 @@ class Tree:
                 found[at - DEPTH] = self.chances[place]
             state = self.moves[place]
         values = found.T.ravel()[: len(data)].astype(np.float64)
-        values[(heads[:-1, None] + np.arange(DEPTH)).ravel()] = 0
-        return np.add.reduceat(values, heads[:-1])
+        before = (heads[:-1, None] + np.arange(DEPTH)).ravel()
+        values[before] = 0
+        last = (data == END) | (data == 32)
+        last[before] = False
+        last = np.flatnonzero(last)
+        scores = np.diff(np.cumsum(values)[last], prepend=0)
+        ends = data[last] == END
+        return scores[~ends], scores[ends]
+
+
+def mixed_score(share: np.ndarray, score: np.ndarray, own: float) -> np.ndarray:
+    """log10 of a token's chance from its ``share`` of the corpus, weighing ``own``, and the tree's ``score``."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(own * share), score * np.log(10) + np.log(1 - own)) / np.log(10)
 
 
 def grow(lengths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> Tree:
@@ -171,7 +186,7 @@ def grow(lengths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts:
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """One row per text, and one per word of it whose count was not at hand."""
-    tree, frequent, counts, closed = shared.value
+    tree, frequent, counts, closed, tokens, own = received(shared)
     hasher = SpanHasher()
     first = TaskContext.get().partitionId() << 40
     for batch in batches:
@@ -186,11 +201,13 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
             first += len(texts)
             owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
             per_text = partial(np.bincount, owner, minlength=len(texts))
+            spelt, ended = tree.token_scores(texts)
+            score = np.where(known, mixed_score(counts[at] / tokens, spelt, own), 0)
             values = {
                 "n_tokens": np.diff(firsts) + 1,
                 "n_known": per_text(known).astype(np.int64) + (closed > 0),
                 "logs": per_text(np.where(known, np.log10(counts[at] + 1.0), 0)) + np.log10(closed + 1.0),
-                "score": tree.text_scores(texts),
+                "score": per_text(score) + mixed_score(closed / tokens, ended, own),
             }
             rare = np.flatnonzero(~known)
             columns = {
@@ -200,7 +217,8 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
             }
             for name, value in values.items():
                 value = pa.array(value)
-                columns[name] = pa.concat_arrays([value, pa.nulls(len(rare), value.type)])
+                more = pa.array(spelt[rare]) if name == "score" else pa.nulls(len(rare), value.type)
+                columns[name] = pa.concat_arrays([value, more])
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -213,8 +231,8 @@ def score_texts(
 ) -> DataFrame:
     """``id``, token counts, ``base_score`` and ``score`` of every row of ``docs``.
 
-    ``score`` is the log10 probability of the whole text under the tree learnt
-    from ``training``; ``base_score`` adds up its words and end by their own
+    ``score`` is the log10 probability of the whole text under the tree and word counts
+    learnt from ``training``; ``base_score`` adds up its words and end by their own
     add-one probability.  ``n_known`` tokens occur in ``training``, which has
     ``train_tokens``.  A context needs ``least_share`` of all positions to be a
     node, so the tree has at most DEPTH / least_share nodes.
@@ -268,7 +286,8 @@ def score_texts(
     order = np.argsort(keys)
     known = np.append(common.column("n").to_numpy(), 0)[order]
 
-    shared = spark.sparkContext.broadcast((tree, keys[order], known, texts))
+    own = WORD_SHARE if tokens else 0.0
+    shared = send(spark, (tree, keys[order], known, texts, max(tokens, 1), own))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
         partial(_score, shared=shared),
@@ -277,6 +296,10 @@ def score_texts(
     word = F.col("n_tokens").isNull()
     logs = F.log10(F.coalesce("n", F.lit(0)) + 1)
     single = float(np.log10(tokens + different + 1))
+    # The same mix as in the tasks, for words whose counts are joined.
+    share, spelt = F.log10(F.col("n") * own / max(tokens, 1)), F.col("score") + float(np.log10(1 - own))
+    more, less = F.greatest(share, spelt), F.least(share, spelt)
+    both = F.when(F.col("n").isNull(), spelt).otherwise(more + F.log10(1 + F.pow(F.lit(10.0), less - more)))
     return (
         scored.join(words.where(grade < least), "key", "left")
         .groupBy("row")
@@ -286,7 +309,7 @@ def score_texts(
             (F.max("n_known") + F.count_if(word & F.col("n").isNotNull())).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
             (F.sum(F.when(word, logs).otherwise(F.col("logs"))) - F.max("n_tokens") * single).alias("base_score"),
-            F.max("score").alias("score"),
+            F.sum(F.when(word, both).otherwise(F.col("score"))).alias("score"),
         )
         .drop("row")
     )
