@@ -20,7 +20,7 @@ from bunkhouse.operators import checks, reports
 from bunkhouse.plans import appends, batches, history, layouts, loads, refresh, roster
 from bunkhouse.schema import STUDENT_FIELDS
 from bunkhouse.session import ensure_checkpoint_dir, run_dir
-from bunkhouse.sources import feeds, files, landing
+from bunkhouse.sources import feeds, files, jdbc, landing
 from bunkhouse.streaming import deliveries
 
 
@@ -269,8 +269,21 @@ def write_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> Da
     Without ``url`` the tables go to an in-process Derby database private to
     this run (no server).
     """
-    url = url or f"jdbc:derby:memory:roster_{uuid.uuid4().hex[:12]};create=true"
-    return refresh.write_latest_to_jdbc(spark, _landing(spark, data_dir), url)
+    return refresh.write_latest_to_jdbc(spark, _landing(spark, data_dir), url or _own_database())
+
+
+def _own_database() -> str:
+    """A new in-process Derby database.  Only this process sees it, so it serves local sessions alone."""
+    return f"jdbc:derby:memory:roster_{uuid.uuid4().hex[:12]};create=true"
+
+
+def sync_roster_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Keep the database at ``url`` (default: one of this process) current with both feeds and all batches."""
+    database = jdbc.RosterDatabase(spark, url or _own_database(), properties)
+    arrived = feeds.student_batches(spark, data_dir)
+    return refresh.sync_database(*_feeds(spark, data_dir), arrived, database, run_dir(spark, "sync"))
 
 
 def cluster_by_room(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ CASES = {
     "room_occupancy_history": (jobs.room_occupancy_history, batch_sql.ROOM_OCCUPANCY_HISTORY_SQL),
     "publish_clean_roster": (jobs.publish_clean_roster, roster_sql.CLEAN_ROSTER_SQL),
     "student_history": (jobs.student_history, roster_sql.STUDENT_HISTORY_SQL),
+    "sync_roster_database": (jobs.sync_roster_database, roster_sql.SYNCED_ROSTER_SQL),
     "room_counts_after_appends": (
         jobs.room_counts_after_appends,
         batch_sql.ROOM_COUNTS_AFTER_APPENDS_SQL,
