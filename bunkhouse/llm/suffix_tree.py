@@ -1,27 +1,29 @@
-"""Score texts by a probabilistic suffix tree learnt from a corpus.
-
-A text is read as its lower-cased words, each with one space after it, and an end
-mark, byte by byte.  Every partition counts which byte follows which context of
-up to DEPTH bytes.  Contexts common enough to judge become nodes of the tree; a
-node keeps a distribution of its own only if it diverges from its shorter
-suffix's by enough to explain the counts better.  Each distribution is
-smoothed by the one of its suffix, down to equal chances.
-
-A byte's probability comes from the longest suffix of the text before it that
-has a distribution.  As automaton states, the contexts give it with one look-up
-per byte, for thousands of stretches of text at once.
-
-The tree has a bounded size, so that every task can hold it.  What grows with the corpus
-are the words' own counts: a word's chance is a fixed mix of its share of the corpus
-and of what the tree gives its spelling after the text before it.  Tasks receive a
-bounded number of the most frequent words; the others are joined with their counts.
+"""Score texts by a probabilistic suffix tree of words learnt from a corpus.
+
+A text is its lower-cased words and an end mark.  The tree's states are
+contexts of up to DEPTH words.  The empty context has every word's own share of
+the corpus, and one share for all unknown words.  A context of one word is always
+tried, a longer one if each of its words is a kept one after the word before.  Of the
+words seen after a context at least LEAST_COUNT times, those are kept that come so much
+more often than after its shorter suffix that they gain LEAST_GAIN in log likelihood;
+a context without any is no state.  What a state's kept words leave is shared out
+as its suffix shares it.  So each word's chance comes from the longest suffix of the
+text before it that is a state, and the chances of all words add up to one.
+
+Both limits are fixed counts, so the tree grows with the corpus.  It is a table
+that no task holds whole.  Taking logarithms makes a text's score a sum of one
+term for each of its words, pairs and so on that the tree knows.  Tasks hold the
+terms used most, a bounded number, and a bit map that tells what else may be in the table;
+only that is joined.
+
+A sequence of words is known by the hash of two shorter ones: all but its last word,
+which is the context, and all but its first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,287 +31,283 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.llm.membership import bit_map, may_hold
 from bunkhouse.llm.sending import received, send
-from bunkhouse.llm.words import LOWER, SpanHasher, mixed, slices, split
+from bunkhouse.llm.words import FACTOR, SpanHasher, mixed, slices, split
 from bunkhouse.session import run_dir
 
-DEPTH = 5
-END = 10
-WORDS, BYTES, TEXTS = 0, 1, 2
-FREQUENT_WORDS = 1 << 18
-HELD_COUNTS = 1 << 20
-WORD_SHARE = 0.2
-SMOOTHING = 12.0
-LEAST_GAIN = 2.0
-COLUMNS = 2048
+DEPTH = 3
+LEAST_COUNT = 4
+LEAST_GAIN = 10.0
+DISCOUNT = 0.75
+END = np.uint64(1)
+BLOCK_TOKENS = 1 << 21
+OWNER_TOKENS = 1 << 21
+HELD_BITS = 20
+COUNTED = "length int, key long, context long, shorter long, n long"
 
 
-def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts, each after DEPTH end marks and closed by one, and each one's start."""
-    parts = [b" ".join((*(x or b"").split(), b"")) for x in texts.cast(pa.binary()).to_pylist()]
-    head = bytes([END]) * DEPTH
-    data = b"".join(x for part in parts for x in (head, part, head[:1]))
-    return LOWER[np.frombuffer(data, np.uint8)], np.cumsum([0, *(len(p) + DEPTH + 1 for p in parts)])
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of the sequence with these two parts."""
+    return mixed(context * np.uint64(FACTOR) + shorter)
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
+def tokens(texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words and end mark of all texts, each one's text, and its place there."""
+    data, starts, ends, firsts = split(texts)
+    hasher.load(data)
+    sizes = np.diff(firsts) + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    last = np.cumsum(sizes)
+    keys = np.full(len(owner), END)
+    is_word = np.ones(len(owner), bool)
+    is_word[last - 1] = False
+    keys[is_word] = hasher.spans(starts, ends)
+    return keys, owner, np.arange(len(owner)) - (last - sizes)[owner]
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (by hash) and of bytes with the DEPTH bytes before them."""
-    hasher, texts = SpanHasher(), 0
-    held: dict[int, list] = {WORDS: [], BYTES: []}
 
-    def counted(kind: int) -> pa.RecordBatch:
-        keys, counts = _merged(held[kind])
-        held[kind].clear()
-        kinds = np.full(len(keys), kind, np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys.view(np.int64)), pa.array(counts)], names=["kind", "key", "n"])
+def _count(batches: Iterator[pa.RecordBatch], lengths: range, owner_bits: int, pairs) -> Iterator[pa.RecordBatch]:
+    """Counts of the word sequences of the given lengths, as lists for the owner of each context.
 
+    Sequences of three words and more count only where ``pairs``, a bit map, may hold all pairs of their context.
+    """
+    hasher = SpanHasher()
+    marks = np.frombuffer(pairs.value, np.uint8) if pairs else None
+    held: dict[int, list] = {length: [] for length in lengths}
+
+    def lists() -> Iterator[pa.RecordBatch]:
+        for length, parts in held.items():
+            context, shorter = (np.concatenate(x) for x in zip(*parts, strict=True))
+            parts.clear()
+            _, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
+            context, shorter = context[first], shorter[first]
+            dealt = shorter if length == 1 else context
+            order = np.argsort(dealt)
+            cuts = np.searchsorted(dealt[order], np.arange(1, 1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits))
+            columns = [[x[o].tobytes() for o in np.split(order, cuts)] for x in (context, shorter, counts.astype("<u4"))]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "length": pa.array([length] * (1 << owner_bits), pa.int32()),
+                    "owner": pa.array(range(1 << owner_bits), pa.int32()),
+                    **{name: pa.array(c, pa.binary()) for name, c in zip(("context", "shorter", "n"), columns, strict=True)},
+                }
+            )
+
+    size = 0
     for batch in batches:
-        column = batch.column(0)
-        texts += len(column)
-        for a, b in slices(column):
-            data, starts, ends, _ = split(column[a:b])
-            hasher.load(data)
-            held[WORDS].append(np.unique(hasher.spans(starts, ends), return_counts=True))
-            data, heads = _stream(column[a:b])
-            wide = data.astype(np.uint64)
-            keys = np.zeros(len(data) - DEPTH, np.uint64)
-            for j in range(DEPTH + 1):
-                keys |= wide[DEPTH - j : len(data) - j] << np.uint64(8 * j)
-            real = np.ones(len(data), bool)
-            real[(heads[:-1, None] + np.arange(DEPTH)).ravel()] = False
-            held[BYTES].append(np.unique(keys[real[DEPTH:]], return_counts=True))
-            for kind, parts in held.items():
-                if sum(len(p[0]) for p in parts) > HELD_COUNTS:
-                    parts[:] = [_merged(parts)]
-                    if len(parts[0][0]) > HELD_COUNTS // 2:
-                        yield counted(kind)
-    for kind, parts in held.items():
-        if parts:
-            yield counted(kind)
-    yield pa.RecordBatch.from_arrays([pa.array([TEXTS], pa.int32()), pa.array([0], pa.int64()), pa.array([texts], pa.int64())], names=["kind", "key", "n"])
-
-
-@dataclass
-class Tree:
-    """The tree as an automaton: state after, and log10 chance of, each byte class in each state.
-
-    ``moves`` holds offsets of state rows in the flat tables.  Class 0 stands
-    for every byte that the corpus lacks.
+        for a, b in slices(batch.column(0)):
+            keys, _, place = tokens(batch.column(0)[a:b], hasher)
+            size += len(keys)
+            tried = np.ones(len(keys), bool)
+            for length in range(1, lengths.stop):
+                context = np.zeros(len(keys), np.uint64) if length == 1 else np.roll(keys, 1)
+                if length == 3:
+                    # Whether the pair that ends before each word is a kept one.
+                    linked = np.zeros(len(keys), bool)
+                    linked[may_hold(marks, keys) + 1 - len(keys)] = True
+                if length > 2:
+                    tried = linked & np.roll(tried, 1)
+                if length in held:
+                    at = np.flatnonzero(tried & (place >= length - 1))
+                    held[length].append((context[at], keys[at]))
+                keys = keys if length == 1 else joined(context, keys)
+            if size >= BLOCK_TOKENS:
+                yield from lists()
+                size = 0
+    if size:
+        yield from lists()
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The owner's sequences with their counts in the whole corpus."""
+    length = table.column("length")[0].as_py()
+    parts = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("context", "u8"), ("shorter", "u8"), ("n", "<u4"))]
+    context, shorter, counts = parts
+    keys = shorter if length == 1 else joined(context, shorter)
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    kept = np.flatnonzero(sums >= (1 if length == 1 else LEAST_COUNT))
+    at = order[first[kept]]
+    columns = [pa.array(x[at].view(np.int64)) for x in (keys, context, shorter)]
+    lengths = pa.array(np.full(len(at), length, np.int32))
+    return pa.table([lengths, *columns, pa.array(sums[kept])], names=["length", "key", "context", "shorter", "n"])
+
+
+def _next_states(counted: DataFrame, known: DataFrame, pairs: bool) -> DataFrame:
+    """Sequences one word longer than ``known`` with ``log_chance`` of their last word after the others.
+
+    ``term`` is what a kept word adds to the score given by the shorter suffix, and
+    ``left`` the share, as a logarithm, that the context leaves to its suffix.  ``linked``
+    are the sequences that may be contexts themselves.
     """
+    contexts = known.where("linked").select(F.col("key").alias("context"), F.col("n").alias("total"))
+    shorter = known.select(F.col("key").alias("shorter"), F.col("log_chance").alias("log_before"), "linked")
+    share = F.col("n") / F.col("total")
+    rows = (
+        counted.join(contexts, "context")
+        .join(shorter, "shorter")
+        .withColumn("kept", F.col("n") * (F.log(share) - F.col("log_before") * float(np.log(10))) >= LEAST_GAIN)
+        .withColumn("own", F.when(F.col("kept"), (F.col("n") - DISCOUNT) / F.col("total")).otherwise(0.0))
+    )
+    left = rows.groupBy("context").agg(F.log10(1 - F.sum("own")).alias("left"))
+    both = F.log10(F.col("own") + F.pow(F.lit(10.0), F.col("left") + F.col("log_before")))
+    return rows.join(left, "context").select(
+        "key", "context", "n", (F.col("linked") & (F.col("kept") | ~F.lit(pairs))).alias("linked"), "left", both.alias("log_chance"),
+        F.when(F.col("kept"), both - F.col("left") - F.col("log_before")).otherwise(0.0).alias("term"),
+    )
+
+
+def grow(training: DataFrame, folder: str, depth: int = DEPTH) -> tuple[DataFrame, int, int]:
+    """The tree learnt from a column of texts, with the number of all tokens and of different ones.
 
-    classes: np.ndarray
-    moves: np.ndarray
-    chances: np.ndarray
-    size: int
-
-    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each word of all texts, with its space, and of each text's end."""
-        data, heads = _stream(texts)
-        length = -(-len(data) // COLUMNS)
-        symbols = np.full(DEPTH + COLUMNS * length, self.classes[END], np.int32)
-        symbols[DEPTH : DEPTH + len(data)] = self.classes[data]
-        views = np.lib.stride_tricks.sliding_window_view(symbols, length + DEPTH)[::length]
-        rows = np.ascontiguousarray(views.T)
-        found = np.empty((length, COLUMNS), np.float32)
-        state = np.zeros(COLUMNS, np.int32)
-        for at, row in enumerate(rows):
-            place = state + row
-            if at >= DEPTH:
-                found[at - DEPTH] = self.chances[place]
-            state = self.moves[place]
-        values = found.T.ravel()[: len(data)].astype(np.float64)
-        before = (heads[:-1, None] + np.arange(DEPTH)).ravel()
-        values[before] = 0
-        last = (data == END) | (data == 32)
-        last[before] = False
-        last = np.flatnonzero(last)
-        scores = np.diff(np.cumsum(values)[last], prepend=0)
-        ends = data[last] == END
-        return scores[~ends], scores[ends]
-
-
-def mixed_score(share: np.ndarray, score: np.ndarray, own: float) -> np.ndarray:
-    """log10 of a token's chance from its ``share`` of the corpus, weighing ``own``, and the tree's ``score``."""
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(np.log(own * share), score * np.log(10) + np.log(1 - own)) / np.log(10)
-
-
-def grow(lengths: np.ndarray, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> Tree:
-    """Build the tree from counts of the symbol after each context.
-
-    A context's lowest byte is its latest.  The empty context must be among
-    them unless there are no counts, which gives equal chances for all bytes.
+    It has ``key``, ``n``, ``length`` and ``term`` of every word and of every longer
+    sequence that changes a score.
     """
-    seen = np.unique(np.concatenate([symbols, [END]])).astype(np.int64)
-    classes = np.zeros(256, np.int32)
-    classes[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    codes = (lengths.astype(np.int64) << 48) | contexts
-    nodes, owner = np.unique(np.concatenate([[0], codes]), return_inverse=True)
-    owner = owner[1:]
-    depth, context = nodes >> 48, nodes & ((1 << 48) - 1)
-    table = np.zeros((len(nodes), width))
-    np.add.at(table, (owner, classes[symbols]), counts)
-    totals = table.sum(1)
-
-    def find(code: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(nodes, code).clip(max=len(nodes) - 1)
-        return np.where(nodes[at] == code, at, -1)
-
-    chances = np.empty((len(nodes), width))
-    moves = np.zeros((len(nodes), width), np.int64)
-    chances[0] = (table[0] + SMOOTHING / 256) / (totals[0] + SMOOTHING)
-    for level in range(int(depth.max()) + 1):
-        own = np.flatnonzero(depth == level)
-        if level:
-            shorter = find(((level - 1) << 48) | (context[own] & ((1 << 8 * (level - 1)) - 1)))
-            base = chances[shorter]
-            mine = (table[own] + SMOOTHING * base) / (totals[own, None] + SMOOTHING)
-            gain = (table[own] * np.log(mine / base)).sum(1)
-            kept = gain > LEAST_GAIN * ((table[own] > 0).sum(1) - 1).clip(1)
-            chances[own] = np.where(kept[:, None], mine, base)
-            moves[own] = moves[shorter]
-        longer = np.flatnonzero(depth == level + 1)
-        before = find((level << 48) | (context[longer] >> 8))
-        longer, before = longer[before >= 0], before[before >= 0]
-        moves[before, classes[context[longer] & 255]] = longer
-    return Tree(classes, (moves * width).astype(np.int32).ravel(), np.log10(chances).astype(np.float32).ravel(), len(nodes))
-
-
-def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """One row per text, and one per word of it whose count was not at hand."""
-    tree, frequent, counts, closed, tokens, own = received(shared)
+    spark = training.sparkSession
+    sizes = training.select(F.sum(F.octet_length(training.columns[0]))).first()[0] or 0
+    owner_bits = (sizes // (6 * OWNER_TOKENS)).bit_length()
+
+    def count(lengths: range, pairs=None) -> DataFrame:
+        lists = training.mapInArrow(
+            partial(_count, lengths=lengths, owner_bits=owner_bits, pairs=pairs),
+            "length int, owner int, context binary, shorter binary, n binary",
+        )
+        path = f"{folder}/counts-{lengths.start}"
+        add_up = partial(_add_up)
+        lists.groupBy("length", "owner").applyInArrow(lambda table: add_up(table), COUNTED).write.parquet(path)
+        return spark.read.schema(COUNTED).parquet(path)
+
+    counts = count(range(1, 3))
+    words = counts.where("length = 1")
+    total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known = words.select(
+        "key", "n", F.lit(True).alias("linked"), F.lit(0.0).alias("term"),
+        (F.log10(F.col("n") + 1) - float(np.log10(total + different + 1))).alias("log_chance"),
+    )
+    levels = []
+    for length in range(2, depth + 2):
+        if length == 3:
+            pairs = known.where("linked").select("key")
+            counts = count(range(3, depth + 2), spark.sparkContext.broadcast(bit_map(pairs, pairs.count())))
+        path = f"{folder}/states-{length}"
+        _next_states(counts.where(F.col("length") == length), known, length == 2).write.parquet(path)
+        states = spark.read.parquet(path)
+        left = states.groupBy(F.col("context").alias("key")).agg(F.max("left").alias("rest"))
+        levels.append(_terms(known, left, length - 1))
+        known = states.drop("context", "left")
+    levels.append(_terms(known, None, depth + 1))
+    path = f"{folder}/tree"
+    reduce(DataFrame.unionByName, levels).write.parquet(path)
+    return spark.read.parquet(path), total, different
+
+
+def _terms(known: DataFrame, left: DataFrame | None, length: int) -> DataFrame:
+    """Each sequence's own term, with what it leaves as the context of the next word."""
+    term = F.col("term")
+    if left is not None:
+        known, term = known.join(left, "key", "left"), term + F.coalesce("rest", F.lit(0.0))
+    rows = known.select("key", "n", F.lit(length).alias("length"), term.alias("term"))
+    return rows if length == 1 else rows.where("term <> 0")
+
+
+def _most_used(tree: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, counts and terms of the sequences that occur most, each at the slot of its key's first bits."""
+    grade = F.floor(8 * F.log2("n"))
+    held, least = 0, 1 << 20
+    for row in tree.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():
+        held += row["count"]
+        if held > 1 << HELD_BITS - 1:
+            break
+        least = row["grade"]
+    common = tree.where(grade >= least).select("key", "n", "term").toArrow().sort_by("n")
+    found = common.column("key").to_numpy().view(np.uint64)
+    slots = (found >> np.uint64(64 - HELD_BITS)).astype(np.int64)
+    keys, counts, terms = (np.zeros(1 << HELD_BITS, kind) for kind in (np.uint64, np.int64, np.float64))
+    # Of several in one slot the last, which occurs most, stays.
+    last = len(slots) - 1 - np.unique(slots[::-1], return_index=True)[1]
+    keys[slots[last]] = found[last]
+    counts[slots[last]] = common.column("n").to_numpy()[last]
+    terms[slots[last]] = common.column("term").to_numpy()[last]
+    return keys, counts, terms
+
+
+def _score(batches: Iterator[pa.RecordBatch], shared, depth: int) -> Iterator[pa.RecordBatch]:
+    """One row per text, and one per sequence of it that only the table may know."""
+    held, counts, terms, marks = received(shared)
+    marks = np.frombuffer(marks, np.uint8)
     hasher = SpanHasher()
     first = TaskContext.get().partitionId() << 40
     for batch in batches:
         for a, b in slices(batch.column(1)):
             ids, texts = batch.column(0)[a:b], batch.column(1)[a:b]
-            data, starts, ends, firsts = split(texts)
-            hasher.load(data)
-            keys = hasher.spans(starts, ends)
-            at = np.searchsorted(frequent, keys).clip(max=len(frequent) - 1)
-            known = frequent[at] == keys
+            keys, owner, place = tokens(texts, hasher)
             rows = np.arange(first, first + len(texts))
             first += len(texts)
-            owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
-            per_text = partial(np.bincount, owner, minlength=len(texts))
-            spelt, ended = tree.token_scores(texts)
-            score = np.where(known, mixed_score(counts[at] / tokens, spelt, own), 0)
-            values = {
-                "n_tokens": np.diff(firsts) + 1,
-                "n_known": per_text(known).astype(np.int64) + (closed > 0),
-                "logs": per_text(np.where(known, np.log10(counts[at] + 1.0), 0)) + np.log10(closed + 1.0),
-                "score": per_text(score) + mixed_score(closed / tokens, ended, own),
-            }
-            rare = np.flatnonzero(~known)
+            sums = {c: np.zeros(len(texts)) for c in ("n_known", "logs", "more")}
+            open_rows, open_keys = [rows], [mixed(rows.view(np.uint64))]
+            for length in range(1, depth + 2):
+                keys = keys if length == 1 else joined(np.roll(keys, 1), keys)
+                at = np.flatnonzero(place >= length - 1)
+                at = at[may_hold(marks, keys[at])]
+                slot = (keys[at] >> np.uint64(64 - HELD_BITS)).astype(np.int64)
+                near = held[slot] == keys[at]
+                open_rows.append(rows[owner[at[~near]]])
+                open_keys.append(keys[at[~near]])
+                at, slot = owner[at[near]], slot[near]
+                sums["more"] += np.bincount(at, terms[slot], len(texts))
+                if length == 1:
+                    sums["n_known"] += np.bincount(at, minlength=len(texts))
+                    sums["logs"] += np.bincount(at, np.log10(counts[slot] + 1.0), len(texts))
+            sums["n_known"] = sums["n_known"].astype(np.int64)
+            rest = sum(map(len, open_rows)) - len(texts)
             columns = {
-                "row": pa.array(np.concatenate([rows, rows[owner[rare]]])),
-                "key": pa.array(np.concatenate([mixed(rows.view(np.uint64)), keys[rare]]).view(np.int64)),
-                "id": pa.concat_arrays([ids, pa.nulls(len(rare), ids.type)]),
+                "row": pa.array(np.concatenate(open_rows)),
+                "key": pa.array(np.concatenate(open_keys).view(np.int64)),
+                "id": pa.concat_arrays([ids, pa.nulls(rest, ids.type)]),
             }
-            for name, value in values.items():
+            for name, value in {"n_tokens": np.bincount(owner, minlength=len(texts)), **sums}.items():
                 value = pa.array(value)
-                more = pa.array(spelt[rare]) if name == "score" else pa.nulls(len(rare), value.type)
-                columns[name] = pa.concat_arrays([value, more])
+                columns[name] = pa.concat_arrays([value, pa.nulls(rest, value.type)])
             yield pa.RecordBatch.from_pydict(columns)
 
 
 def score_texts(
-    docs: DataFrame,
-    training: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    least_share: float = 3e-6,
+    docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text", depth: int = DEPTH
 ) -> DataFrame:
     """``id``, token counts, ``base_score`` and ``score`` of every row of ``docs``.
 
-    ``score`` is the log10 probability of the whole text under the tree and word counts
-    learnt from ``training``; ``base_score`` adds up its words and end by their own
-    add-one probability.  ``n_known`` tokens occur in ``training``, which has
-    ``train_tokens``.  A context needs ``least_share`` of all positions to be a
-    node, so the tree has at most DEPTH / least_share nodes.
+    ``score`` is the log10 probability of the whole text under the tree learnt
+    from ``training``, with contexts of up to ``depth`` words; ``base_score`` adds up its words
+    and end by their own add-one probability.  ``n_known`` tokens occur in ``training``,
+    which has ``train_tokens``.
 
     NULL and blank texts have the end only.  Repeated rows are scored each.
-    Without training texts all bytes are equally likely.  Other columns are not
+    Without training texts there is one chance for all tokens, which is 1.  Other columns are not
     read.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "text-counts")
-    counted = training.select(F.col(text_column)).mapInArrow(_count, "kind int, key long, n long")
-    counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).write.partitionBy("kind").parquet(path)
-    counts = spark.read.schema("key long, n long, kind int").parquet(path)
-    totals = {r[0]: (r[1], r[2]) for r in counts.groupBy("kind").agg(F.sum("n"), F.count("*")).collect()}
-    texts = totals.get(TEXTS, (0, 0))[0]
-    tokens, different = totals.get(WORDS, (0, 0))
-    tokens, different = tokens + texts, different + (texts > 0)
-
-    contexts = [
-        F.struct(
-            F.lit(k).alias("length"),
-            F.shiftright("key", 8).bitwiseAND((1 << 8 * k) - 1).alias("context"),
-            F.col("key").bitwiseAND(255).cast("int").alias("symbol"),
-        )
-        for k in range(DEPTH + 1)
-    ]
-    followed = (
-        counts.where(F.col("kind") == BYTES)
-        .select("n", F.explode(F.array(*contexts)).alias("c"))
-        .groupBy("c.length", "c.context", "c.symbol")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("length", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-        .where(F.col("total") >= least_share * totals.get(BYTES, (0, 0))[0])
-        .select("length", "context", F.inline("next"))
-        .toArrow()
-    )
-    tree = grow(*(followed.column(c).to_numpy() for c in ("length", "context", "symbol", "n")))
-
-    words = counts.where(F.col("kind") == WORDS).select("key", "n")
-    grade = F.floor(8 * F.log2("n"))
-    grades = words.groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect()
-    held, least = 0, 1 << 20
-    for row in grades:
-        held += row["count"]
-        if held > FREQUENT_WORDS:
-            break
-        least = row["grade"]
-    common = words.where(grade >= least).toArrow()
-    keys = np.append(common.column("key").to_numpy().view(np.uint64), np.uint64(0))
-    order = np.argsort(keys)
-    known = np.append(common.column("n").to_numpy(), 0)[order]
-
-    own = WORD_SHARE if tokens else 0.0
-    shared = send(spark, (tree, keys[order], known, texts, max(tokens, 1), own))
+    tree, total, different = grow(training.select(text_column), run_dir(spark, "suffix-tree"), depth)
+    marks = bit_map(tree.select("key"), tree.count())
+    shared = send(spark, (*_most_used(tree), marks))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
-        partial(_score, shared=shared),
-        "row long, key long, id long, n_tokens long, n_known long, logs double, score double",
+        partial(_score, shared=shared, depth=depth),
+        "row long, key long, id long, n_tokens long, n_known long, logs double, more double",
     )
-    word = F.col("n_tokens").isNull()
-    logs = F.log10(F.coalesce("n", F.lit(0)) + 1)
-    single = float(np.log10(tokens + different + 1))
-    # The same mix as in the tasks, for words whose counts are joined.
-    share, spelt = F.log10(F.col("n") * own / max(tokens, 1)), F.col("score") + float(np.log10(1 - own))
-    more, less = F.greatest(share, spelt), F.least(share, spelt)
-    both = F.when(F.col("n").isNull(), spelt).otherwise(more + F.log10(1 + F.pow(F.lit(10.0), less - more)))
+    terms = tree.select("key", "term", F.when(F.col("length") == 1, F.log10(F.col("n") + 1)).alias("log"))
+    single = F.sum("n_tokens") * float(np.log10(total + different + 1))
+    base = F.sum(F.coalesce("logs", "log", F.lit(0.0))) - single
     return (
-        scored.join(words.where(grade < least), "key", "left")
+        scored.join(terms, "key", "left")
         .groupBy("row")
         .agg(
             F.max("id").alias("id"),
             F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.count_if(word & F.col("n").isNotNull())).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.sum(F.when(word, logs).otherwise(F.col("logs"))) - F.max("n_tokens") * single).alias("base_score"),
-            F.sum(F.when(word, both).otherwise(F.col("score"))).alias("score"),
+            (F.max("n_known") + F.count("log")).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            base.alias("base_score"),
+            (base + F.sum(F.coalesce("more", "term", F.lit(0.0)))).alias("score"),
         )
         .drop("row")
     )
