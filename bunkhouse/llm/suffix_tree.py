@@ -52,6 +52,13 @@ def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mixed(context * np.uint64(FACTOR) + shorter)
 
 
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal keys side by side, and where in it each key starts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+
+
 def tokens(texts: pa.Array, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the words and end mark of all texts, each one's text, and its place there."""
     data, starts, ends, firsts = split(texts)
@@ -79,8 +86,9 @@ def _count(batches: Iterator[pa.RecordBatch], lengths: range, owner_bits: int, p
         for length, parts in held.items():
             context, shorter = (np.concatenate(x) for x in zip(*parts, strict=True))
             parts.clear()
-            _, first, counts = np.unique(joined(context, shorter), return_index=True, return_counts=True)
-            context, shorter = context[first], shorter[first]
+            order, first = groups(joined(context, shorter))
+            counts = np.diff(first, append=len(order))
+            context, shorter = context[order[first]], shorter[order[first]]
             dealt = shorter if length == 1 else context
             order = np.argsort(dealt)
             cuts = np.searchsorted(dealt[order], np.arange(1, 1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits))
@@ -124,8 +132,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     parts = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("context", "u8"), ("shorter", "u8"), ("n", "<u4"))]
     context, shorter, counts = parts
     keys = shorter if length == 1 else joined(context, shorter)
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    order, first = groups(keys)
     sums = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
     kept = np.flatnonzero(sums >= (1 if length == 1 else LEAST_COUNT))
     at = order[first[kept]]
@@ -145,8 +152,8 @@ def _next_states(counted: DataFrame, known: DataFrame, pairs: bool) -> DataFrame
     shorter = known.select(F.col("key").alias("shorter"), F.col("log_chance").alias("log_before"), "linked")
     share = F.col("n") / F.col("total")
     rows = (
-        counted.join(contexts, "context")
-        .join(shorter, "shorter")
+        counted.join(contexts.hint("shuffle_hash"), "context")
+        .join(shorter.hint("shuffle_hash"), "shorter")
         .withColumn("kept", F.col("n") * (F.log(share) - F.col("log_before") * float(np.log(10))) >= LEAST_GAIN)
         .withColumn("own", F.when(F.col("kept"), (F.col("n") - DISCOUNT) / F.col("total")).otherwise(0.0))
     )
@@ -261,14 +268,13 @@ def _score(batches: Iterator[pa.RecordBatch], shared, depth: int) -> Iterator[pa
                     sums["logs"] += np.bincount(at, np.log10(counts[slot] + 1.0), len(texts))
             sums["n_known"] = sums["n_known"].astype(np.int64)
             rest = sum(map(len, open_rows)) - len(texts)
+            sizes = np.bincount(owner, minlength=len(texts))
+            found = pa.StructArray.from_arrays([ids, *map(pa.array, (sizes, *sums.values()))], ["id", "n_tokens", *sums])
             columns = {
                 "row": pa.array(np.concatenate(open_rows)),
                 "key": pa.array(np.concatenate(open_keys).view(np.int64)),
-                "id": pa.concat_arrays([ids, pa.nulls(rest, ids.type)]),
+                "text": pa.concat_arrays([found, pa.nulls(rest, found.type)]),
             }
-            for name, value in {"n_tokens": np.bincount(owner, minlength=len(texts)), **sums}.items():
-                value = pa.array(value)
-                columns[name] = pa.concat_arrays([value, pa.nulls(rest, value.type)])
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -293,21 +299,21 @@ def score_texts(
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
         partial(_score, shared=shared, depth=depth),
-        "row long, key long, id long, n_tokens long, n_known long, logs double, more double",
+        "row long, key long, text struct<id: long, n_tokens: long, n_known: long, logs: double, more: double>",
     )
     terms = tree.select("key", "term", F.when(F.col("length") == 1, F.log10(F.col("n") + 1)).alias("log"))
-    single = F.sum("n_tokens") * float(np.log10(total + different + 1))
-    base = F.sum(F.coalesce("logs", "log", F.lit(0.0))) - single
+    single = F.max("text.n_tokens") * float(np.log10(total + different + 1))
+    base = F.sum(F.coalesce("text.logs", "log", F.lit(0.0))) - single
     return (
-        scored.join(terms, "key", "left")
+        scored.join(terms.hint("shuffle_hash"), "key", "left")
         .groupBy("row")
         .agg(
-            F.max("id").alias("id"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.count("log")).alias("n_known"),
+            F.max("text.id").alias("id"),
+            F.max("text.n_tokens").alias("n_tokens"),
+            (F.max("text.n_known") + F.count("log")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             base.alias("base_score"),
-            (base + F.sum(F.coalesce("more", "term", F.lit(0.0)))).alias("score"),
+            (base + F.sum(F.coalesce("text.more", "term", F.lit(0.0)))).alias("score"),
         )
         .drop("row")
     )
