@@ -1,14 +1,17 @@
 """Exact duplicate texts, found through an exchange of compressed fingerprints.
 
 1. Every partition sorts its texts' fingerprints and sends each owner, which
-   answers for one range of fingerprints, its part as a Golomb-coded list.
-2. An owner marks the fingerprints that more than one text has in a bitmap.
-3. Every partition receives the bitmap.  Texts that it clears are unique; only
-   the suspects' texts are shuffled, once per partition and text, and compared
-   byte by byte.
-
-The bitmap has a few slots per text up to a fixed largest size; beyond it, a
-slot stands for more fingerprints and clears fewer texts, with the same result.
+   answers for one range of fingerprints, its part as a Golomb-coded list.  A
+   fingerprint goes there twice at most, however many copies the partition has.
+2. An owner answers every list with a bitmap of the fingerprints that more than
+   one text has.
+3. Every partition receives the answers to its own lists.  Texts that they clear are
+   unique; only the suspects' texts are shuffled, once per partition and text, and
+   compared byte by byte.
+
+No task or driver holds more than one partition's or one owner's fingerprints.
+A text that its partition never listed, because the rows were dealt out anew in
+between, is a suspect too, so the result doesn't depend on how rows are dealt.
 """
 
 from __future__ import annotations
@@ -19,12 +22,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.session import run_dir
+
 PRINT_BITS = 56
-LARGEST_SLOT_BITS = 28
+OWNED_TEXTS = 1 << 20
 SEND_AFTER = 1 << 20
+ANSWER = "sender int, owner long, code binary, marks binary"
 
 
 def normalised(text: bytes | None) -> bytes:
@@ -69,17 +77,18 @@ def _print(digest: bytes) -> int:
 def _send(batches: Iterator[pa.RecordBatch], owner_bits: int) -> Iterator[pa.RecordBatch]:
     """One compressed list per owner of the partition's sorted fingerprints."""
     kept: list[int] = []
+    sender = TaskContext.get().partitionId()
 
     def lists() -> pa.RecordBatch:
-        prints = np.sort(np.array(kept, np.int64))
+        prints, copies = np.unique(np.array(kept, np.int64), return_counts=True)
+        prints = np.repeat(prints, np.minimum(copies, 2))
         owners = prints >> (PRINT_BITS - owner_bits)
         parts = np.split(prints, np.flatnonzero(np.diff(owners)) + 1) if len(prints) else []
         heads = [int(p[0]) >> (PRINT_BITS - owner_bits) for p in parts]
         rest = (1 << (PRINT_BITS - owner_bits)) - 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(heads, pa.int64()), pa.array([encode(p & rest) for p in parts], pa.binary())],
-            names=["owner", "code"],
-        )
+        codes = pa.array([encode(p & rest) for p in parts], pa.binary())
+        columns = [pa.array([sender] * len(parts), pa.int32()), pa.array(heads, pa.int64()), codes]
+        return pa.RecordBatch.from_arrays(columns, names=["sender", "owner", "code"])
 
     for batch in batches:
         for text in batch.column(0).cast(pa.binary()):
@@ -90,28 +99,40 @@ def _send(batches: Iterator[pa.RecordBatch], owner_bits: int) -> Iterator[pa.Rec
     yield lists()
 
 
-def _mark(table: pa.Table, owner_bits: int, slot_bits: int) -> pa.Table:
-    """The owner's part of the bitmap: slots of fingerprints that come twice."""
-    prints = np.sort(np.concatenate([decode(x.as_py()) for x in table.column("code")]))
-    twice = prints[1:][prints[1:] == prints[:-1]]
-    marks = np.zeros(1 << (slot_bits - owner_bits), np.uint8)
-    marks[twice >> (PRINT_BITS - slot_bits)] = 1
-    return pa.table({"owner": table.column("owner")[:1], "marks": pa.array([np.packbits(marks).tobytes()])})
-
-
-def _check(batches: Iterator[pa.RecordBatch], bitmap, slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """Digest of every text, and the text itself where the bitmap has it marked."""
-    marks = np.frombuffer(bitmap.value, np.uint8)
+def _answer(table: pa.Table) -> pa.Table:
+    """Every list that the owner received, with a bitmap of its fingerprints that come twice among all lists."""
+    lists = [decode(x.as_py()) for x in table.column("code")]
+    prints = np.sort(np.concatenate(lists))
+    twice = np.unique(prints[1:][prints[1:] == prints[:-1]])
+    marks = [np.packbits(np.isin(x, twice)).tobytes() for x in lists]
+    return table.append_column("marks", pa.array(marks, pa.binary()))
+
+
+def _answers(folder: str, owner_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints that this partition had listed, and whether each comes twice."""
+    store, path = fs.FileSystem.from_uri(f"{folder}/sender={TaskContext.get().partitionId()}")
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    prints, twice = [], []
+    for row in parquet.read_table(path, filesystem=store, partitioning=None).to_pylist():
+        own = decode(row["code"])
+        prints.append(own | row["owner"] << (PRINT_BITS - owner_bits))
+        twice.append(np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(own)).astype(bool))
+    prints, first = np.unique(np.concatenate(prints), return_index=True)
+    return prints, np.concatenate(twice)[first]
+
+
+def _check(batches: Iterator[pa.RecordBatch], folder: str, owner_bits: int) -> Iterator[pa.RecordBatch]:
+    """Digest of every text, and the text itself unless the answers clear it."""
+    prints, twice = _answers(folder, owner_bits)
+    unique = prints[~twice]
     for batch in batches:
-        digests, texts = [], []
-        for text in batch.column(1).cast(pa.binary()):
-            text = normalised(text.as_py())
-            digest = hashlib.sha256(text).digest()
-            slot = _print(digest) >> (PRINT_BITS - slot_bits)
-            digests.append(digest)
-            texts.append(text if marks[slot >> 3] >> (7 - (slot & 7)) & 1 else None)
+        texts = [normalised(text.as_py()) for text in batch.column(1).cast(pa.binary())]
+        digests = [hashlib.sha256(text).digest() for text in texts]
+        cleared = np.isin(np.array([_print(digest) for digest in digests], np.int64), unique)
+        suspects = [None if clear else text for text, clear in zip(texts, cleared, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(digests, pa.binary()), pa.array(texts, pa.binary())],
+            [batch.column(0), pa.array(digests, pa.binary()), pa.array(suspects, pa.binary())],
             names=["id", "digest", "suspect"],
         )
 
@@ -121,21 +142,18 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Texts are equal when they agree after each run of white space became one
     space; NULL counts as empty.  The row with a group's smallest id is kept;
-    rows that repeat both id and text share that decision.  Other columns of
-    ``docs`` are not read.  An empty table gives an empty result.
+    rows that repeat both id and text share that decision.  A row without an id is kept
+    only if no row of its group has one.  Other columns of ``docs`` are not read.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    slot_bits = min(LARGEST_SLOT_BITS, max(16, rows.count().bit_length() + 3))
-    owner_bits = min(slot_bits - 3, max(1, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()))
-    sent = rows.select("text").mapInArrow(partial(_send, owner_bits=owner_bits), "owner long, code binary")
-    mark = partial(_mark, owner_bits=owner_bits, slot_bits=slot_bits)
-    answers = sent.groupBy("owner").applyInArrow(lambda table: mark(table), "owner long, marks binary")
-    bitmap = bytearray((1 << slot_bits) // 8)
-    size = len(bitmap) >> owner_bits
-    for owner, marks in answers.toLocalIterator():
-        bitmap[owner * size : (owner + 1) * size] = marks
-    check = partial(_check, bitmap=spark.sparkContext.broadcast(bytes(bitmap)), slot_bits=slot_bits)
+    folder = run_dir(spark, "duplicate-answers")
+    owner_bits = max(1, (rows.count() // OWNED_TEXTS).bit_length())
+    sent = rows.select("text").mapInArrow(partial(_send, owner_bits=owner_bits), "sender int, owner long, code binary")
+    answer = partial(_answer)
+    answers = sent.groupBy("owner").applyInArrow(lambda table: answer(table), ANSWER)
+    answers.repartition("sender").write.partitionBy("sender").parquet(folder)
+    check = partial(_check, folder=folder, owner_bits=owner_bits)
     checked = rows.mapInArrow(check, "id long, digest binary, suspect binary")
     groups = (
         checked.where("suspect is not null")
@@ -148,6 +166,6 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         "id",
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
+        F.coalesce("keep_id", "id").eqNullSafe(F.col("id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
 import pytest
 import xxhash
 
+from bunkhouse.llm import exact_duplicates as duplicates
 from bunkhouse.llm.exact_duplicates import decode, encode, exact_duplicates
 from bunkhouse.llm.simhash import near_duplicates
 
@@ -53,8 +55,27 @@ def test_exact_duplicates_match_grouping(spark):
     texts = [*ODD, "a  b", "a b", "a\nb", " a b", "A b", "a b"] * 2
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
     found = exact_duplicates(_docs(spark, texts)).collect()
-    want = {i: (plain.index(t), plain.count(t), plain.index(t) == i) for i, t in enumerate(plain)}
-    assert {r["id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == want
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = {i: (plain.index(t), plain.count(t), plain.index(t) == i, sha(t)) for i, t in enumerate(plain)}
+    assert {r["id"]: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in found} == want
+
+
+def test_rows_without_an_id_are_kept_if_their_group_has_none(spark):
+    rows = [(None, "a"), (1, "a"), (None, "b"), (None, "c"), (None, "c")]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"] or 0, r["group_size"], r["kept"]) for r in found) == [
+        (0, 1, True), (0, 2, False), (0, 2, True), (0, 2, True), (1, 2, True)
+    ]
+
+
+def test_texts_that_their_partition_never_listed_are_compared_too(spark, monkeypatch):
+    # Without answers, as if all rows had moved to other partitions, every text is a suspect.
+    docs = _docs(spark, [f"text {i % 70}" for i in range(100)])
+    sizes = lambda: {r["id"]: (r["keep_id"], r["group_size"]) for r in exact_duplicates(docs).collect()}
+    before = sizes()
+    nothing = np.zeros(0, np.int64), np.zeros(0, bool)
+    monkeypatch.setattr(duplicates, "_answers", lambda folder, owner_bits: nothing)
+    assert sizes() == before == {i: (i % 70, 2 if i % 70 < 30 else 1) for i in range(100)}
 
 
 @pytest.mark.parametrize("operator", [near_duplicates, exact_duplicates])
