@@ -120,18 +120,20 @@ def write_archives(
     """Write a record per page under ``folder``; return the captures: key, file, offset, length.
 
     Of pages with equal payloads of LEAST_REVISIT_BYTES or more the one with the
-    smallest id is a response and the others revisit it.  NULL payloads are
+    smallest id is a response and the others revisit it; rows that repeat that id and
+    payload are responses too.  A page without an id is a response.  NULL payloads are
     empty.  Captures are stored, so each page is written once.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     rows = pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")
     )
-    payloads = rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES).select("id", F.sha2("html", 256).alias("digest"))
+    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= LEAST_REVISIT_BYTES, F.sha2("html", 256)))
+    payloads = rows.where("digest is not null").select("id", "digest")
     first = payloads.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = payloads.join(first, "digest").where("id <> refers_to").select("id", "refers_to").distinct()
+    revisits = payloads.join(first, "digest").where("id <> refers_to").distinct()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = rows.join(revisits, "id", "left").select("id", "url", "html", "refers_to")
+    records = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "html", "refers_to")
     return records.mapInArrow(partial(_write, folder=folder, date=date), CAPTURE).checkpoint()
 
 
@@ -178,9 +180,9 @@ def _assign(batches: Iterator[pa.RecordBatch], firsts: list[str]) -> Iterator[pa
 
 
 def _find(batches: Iterator[pa.RecordBatch], folder: str, files: list[str]) -> Iterator[pa.RecordBatch]:
-    """Entries of keys sorted by shard: directory search, then one read per block needed."""
+    """All entries of keys sorted by shard: directory search, then one read per block needed."""
     store, _ = fs.FileSystem.from_uri(folder)
-    shard = place = None
+    shard = place = last = None
     for batch in batches:
         found = []
         for number, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -191,16 +193,16 @@ def _find(batches: Iterator[pa.RecordBatch], folder: str, files: list[str]) -> I
                 length = int.from_bytes(source.read_at(8, size - 8), "little")
                 directory = json.loads(zlib.decompress(source.read_at(length, size - 8 - length)))
                 heads = [entry[0] for entry in directory]
-            at = bisect.bisect_right(heads, key) - 1
-            if at < 0:
+            if (number, key) == last:
                 continue
-            if at != place:
-                place = at
-                block = json.loads(zlib.decompress(source.read_at(directory[at][2], directory[at][1])))
-                keys = [entry[0] for entry in block]
-            i = bisect.bisect_left(keys, key)
-            if i < len(keys) and keys[i] == key:
-                found.append(block[i])
+            last = number, key
+            # Equal keys may run over several blocks.
+            for at in range(max(0, bisect.bisect_left(heads, key) - 1), bisect.bisect_right(heads, key)):
+                if at != place:
+                    place = at
+                    block = json.loads(zlib.decompress(source.read_at(directory[at][2], directory[at][1])))
+                    keys = [entry[0] for entry in block]
+                found += block[bisect.bisect_left(keys, key) : bisect.bisect_right(keys, key)]
         columns = list(zip(*found, strict=True)) or [[]] * 4
         kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(
@@ -229,9 +231,9 @@ def read_captures(
 ) -> DataFrame:
     """Read the records of the wanted pages back, found by URL and id.
 
-    Returns a row per page found; revisits have the full payload's digest and
-    size but no payload.  Of captures with equal URL and id the first is read
-    for each.
+    Returns a row per capture; revisits have the full payload's digest and
+    size but no payload.  Captures that share URL and id are all read, once each, however
+    often the page is wanted.
     """
     if not shards:
         return wanted.sparkSession.createDataFrame([], RECORD)

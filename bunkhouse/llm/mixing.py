@@ -3,8 +3,9 @@
 A source's documents are put in a fixed order and each adds its expected number
 of copies to a running sum.  One random offset per source shifts the sum, and a
 document is emitted once for each whole number that its step crosses.  Of a few
-evenly spread offsets the one is taken whose words come nearest to the target,
-which matters for sources of few documents.
+evenly spread offsets the one is taken whose words come nearest to the target.
+In a source of few documents one long text can make a large difference, so there
+several orders are tried as well.
 
 The order runs through blocks of bounded size, so a source of any size is
 summed by many tasks.  Within a block documents are ordered by size, upwards
@@ -21,9 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bunkhouse.session import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 4_000
 OFFSETS = 16
+FEW_ROWS = 1_000
+ORDERS = 16
 
 
 def targets(sizes: Sequence[int], weights: Sequence[int], most_copies: int) -> list[Fraction]:
@@ -61,10 +66,13 @@ def mix_sources(
     Equal seeds give equal copies.  Columns of ``docs`` with a result column's
     name are replaced.  Rows that repeat an id are documents of their own.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.withColumn("size", F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
         "__tie", F.xxhash64(text_column)
     )
-    found = sized.groupBy(F.col(source_column).alias("name")).agg(F.sum("size"), F.count("*")).collect()
+    # What the choice of offsets needs of each document, so that texts are read only once more.
+    facts = sized.select(*dict.fromkeys([id_column, source_column, "size", "__tie"])).checkpoint()
+    found = facts.groupBy(F.col(source_column).alias("name")).agg(F.sum("size"), F.count("*")).collect()
     found.sort(key=lambda row: (row[0] is None, row[0] or ""))
     shares = targets([row[1] for row in found], [weights[i % len(weights)] for i in range(len(found))], most_copies)
     table = [
@@ -73,25 +81,43 @@ def mix_sources(
     ]
     fields = "__name string, __no int, source_size long, target double, __rate double, __blocks int"
     sources = docs.sparkSession.createDataFrame(table, fields)
-    taken = [c for c in ("source_size", "target", "copies") if c in docs.columns and c != source_column]
-    placed = (
-        sized.drop(*taken)
-        .join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
-        .withColumn("__block", F.pmod(F.xxhash64(id_column, F.lit(seed)), F.col("__blocks")))
+    orders = [ORDERS if row[2] <= FEW_ROWS else 1 for row in found]
+    offsets = [[(random.Random(f"{seed}/{row[1]}").random() + k / OFFSETS) % 1 for k in range(OFFSETS)] for row in table]
+
+    def ranked(rows: DataFrame, order: Column) -> DataFrame:
+        """``rows`` with their source and their place in it, for each of the orders that ``order`` gives."""
+        placed = (
+            rows.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
+            .withColumn("__block", F.pmod(F.xxhash64(id_column, F.lit(seed)), F.col("__blocks")))
+            .withColumn("__order", order)
+        )
+        by_size = F.when(F.col("__block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
+        place = F.when(F.col("__order") == 0, by_size).otherwise(F.xxhash64(id_column, "__order"))
+        within = Window.partitionBy("__no", "__order", "__block").orderBy(place, id_column, "__tie")
+        return placed.withColumn("__rank", F.row_number().over(within)).join(blocks, ["__no", "__block"])
+
+    blocks = (
+        facts.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
+        .groupBy("__no", F.pmod(F.xxhash64(id_column, F.lit(seed)), F.col("__blocks")).alias("__block"))
+        .agg(F.count("*").alias("__rows"))
     )
-    blocks = placed.groupBy("__no", "__block").agg(F.count("*").alias("__rows"))
     earlier = Window.partitionBy("__no").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("__no", "__block", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
-    by_size = F.when(F.col("__block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
-    within = Window.partitionBy("__no", "__block").orderBy(by_size, id_column, "__tie")
-    ranked = placed.withColumn("__rank", F.row_number().over(within)).join(blocks, ["__no", "__block"])
-    offsets = [[(random.Random(f"{seed}/{row[1]}").random() + k / OFFSETS) % 1 for k in range(OFFSETS)] for row in table]
+
+    def of_source(values: list) -> Column:
+        return F.lit(values or [0])[F.col("__no")]
+
     tried = F.lit(offsets or [[0.0] * OFFSETS])[F.col("__no")]
-    sums = ranked.groupBy("__no").agg(*[F.sum(F.col("size") * _copies(tried[k])) for k in range(OFFSETS)]).collect()
-    chosen = {no: min(range(OFFSETS), key=lambda k: abs(taken[k] - table[no][3])) for no, *taken in sums}
-    offset = F.lit([offsets[no][chosen.get(no, 0)] for no in range(len(table))] or [0.0])[F.col("__no")]
-    return ranked.withColumn("copies", _copies(offset).cast("int")).drop(
-        "__name", "__no", "__rate", "__blocks", "__block", "__rank", "__before", "__tie"
+    sums = ranked(facts, F.explode(F.sequence(F.lit(0), of_source(orders) - 1))).groupBy("__no", "__order")
+    sums = sums.agg(*[F.sum(F.col("size") * _copies(tried[k])) for k in range(OFFSETS)]).collect()
+    best = {}
+    for no, order, *taken in sums:
+        best[no] = min([best.get(no, (float("inf"),)), *((abs(t - table[no][3]), order, offsets[no][k]) for k, t in enumerate(taken))])
+    chosen = [best.get(no, (0, 0, 0.0)) for no in range(len(table))]
+    taken = [c for c in ("source_size", "target", "copies") if c in docs.columns and c != source_column]
+    mixed = ranked(sized.drop(*taken), of_source([order for _, order, _ in chosen]))
+    return mixed.withColumn("copies", _copies(of_source([offset for *_, offset in chosen])).cast("int")).drop(
+        "__name", "__no", "__rate", "__blocks", "__block", "__order", "__rank", "__before", "__tie"
     )
 
 

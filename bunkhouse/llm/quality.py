@@ -10,7 +10,9 @@ a fixed quantile.  Junk that is common in a source therefore doesn't widen what
 counts as normal there.
 
 Everything is built from DataFrame functions.  Distances are ranked by counting
-them in fine steps, so a group of any size is never sorted or collected.
+them in fine steps, so a group of any size is never sorted or collected.  What is
+known of a group meets its documents in several parts, so a group that holds most of
+the documents is spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ BLANK = r"[\x20\x09-\x0D]+"
 #: Share of a group's documents that must lie within the estimate.
 CORE = 0.6
 STEPS = 3
+SALTS = 32
 LEAST_ROWS = 60
 #: Squared distances: the median and the 0.999 quantile of chi-squared with five degrees of freedom.
 #: A kept document has the latter at most.
@@ -102,6 +105,12 @@ def _vector() -> list[Column]:
     return [F.round(1000 * v).cast("double").alias(f"x{i}") for i, v in enumerate(values)]
 
 
+def _meet(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which have a ``salt``, with a table of one row per group."""
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(salted, [*keys, "salt"], how)
+
+
 def _quantile(rows: DataFrame, keys: list[str], value: str, share: float) -> DataFrame:
     """Per group the smallest ``value`` that ``share`` of its rows don't exceed.
 
@@ -155,9 +164,9 @@ def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _median_start(rows: DataFrame) -> DataFrame:
     """Per group the medians and, as spread, the median deviations from them."""
-    tall = rows.select("group", F.posexplode(F.array(*[F.col(f"x{i}") for i in range(SIZE)])).alias("i", "x"))
+    tall = rows.select("group", "salt", F.posexplode(F.array(*[F.col(f"x{i}") for i in range(SIZE)])).alias("i", "x"))
     middle = _quantile(tall, ["group", "i"], "x", 0.5).withColumnRenamed("most", "m")
-    off = tall.join(middle, ["group", "i"]).select("group", "i", F.abs(F.col("x") - F.col("m")).alias("off"))
+    off = _meet(tall, middle, ["group", "i"]).select("group", "i", F.abs(F.col("x") - F.col("m")).alias("off"))
     both = middle.join(_quantile(off, ["group", "i"], "off", 0.5), ["group", "i"]).groupBy("group")
     at = lambda i, c: F.max(F.when(F.col("i") == i, F.col(c)))
     wide = both.agg(
@@ -176,7 +185,7 @@ def _distant(rows: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFram
     d = sum((1 if i == j else 2) * F.col(f"c_{i}_{j}") * off[i] * off[j] for i, j in PAIRS)
     drop = [f"m{i}" for i in range(SIZE)] + [f"c_{i}_{j}" for i, j in PAIRS] + ["det"]
     return (
-        rows.join(estimates, keys)
+        _meet(rows, estimates, keys)
         .withColumn("d", F.greatest(d, F.lit(0.0)))
         .withColumn("step", F.floor(200 * F.log1p("d")))
         .drop(*drop)
@@ -209,13 +218,14 @@ def judge_quality(
         )
         .drop("text")
         .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
+        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
         .select("*", *_vector())
         .checkpoint()
     )
     sizes = found.groupBy("own").agg(F.count_if(~F.col("base_failed")).alias("n"))
     groups = sizes.select("own", F.when(F.col("n") >= LEAST_ROWS, F.col("own")).otherwise("").alias("group"))
-    placed = found.join(groups, "own")
-    rows = placed.where("not base_failed").select("group", *[f"x{i}" for i in range(SIZE)]).checkpoint()
+    placed = _meet(found, groups, ["own"])
+    rows = placed.where("not base_failed").select("group", "salt", *[f"x{i}" for i in range(SIZE)]).checkpoint()
 
     estimates = (
         _estimate(rows, ["group"]).withColumn("start", F.lit(0))
@@ -226,17 +236,15 @@ def judge_quality(
     started = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     for _ in range(STEPS):
         near = _distant(started, estimates, keys)
-        core = near.join(_quantile(near, keys, "step", CORE), keys).where("step <= most")
+        core = _meet(near, _quantile(near, keys, "step", CORE), keys).where("step <= most")
         estimates = _estimate(core, keys).checkpoint()
     best = estimates.groupBy("group").agg(F.min_by("start", F.struct("det", "start")).alias("start"))
     chosen = estimates.join(best, keys).drop("start")
     middle = _quantile(_distant(rows, chosen, ["group"]), ["group"], "step", 0.5)
     scale = middle.select("group", F.least(F.lit(1.0), MEDIAN / F.expm1((F.col("most") + 1) / 200)).alias("scale"))
-    judged = placed.join(chosen.select("group"), "group", "left_anti").select(found.columns)
+    judged = _meet(placed, chosen.select("group"), ["group"], "left_anti").select(found.columns)
     judged = judged.withColumn("distance", F.lit(None).cast("double")).unionByName(
-        _distant(placed, chosen, ["group"])
-        .join(scale, "group")
-        .select(*found.columns, (F.col("d") * F.col("scale")).alias("distance"))
+        _meet(_distant(placed, chosen, ["group"]), scale, ["group"]).select(*found.columns, (F.col("d") * F.col("scale")).alias("distance"))
     )
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
-    return judged.withColumn("kept", kept).drop("own", *[f"x{i}" for i in range(SIZE)])
+    return judged.withColumn("kept", kept).drop("own", "salt", *[f"x{i}" for i in range(SIZE)])

@@ -7,7 +7,8 @@ the radius, equal values meet, and the colliding fingerprints are linked.
 The values themselves are never shuffled.  They are dealt out by their first
 bits: a fingerprint is sent once to each bucket its ball reaches, and the
 bucket's task lists the values there.  The number of buckets follows the
-number of fingerprints, so a bucket's work stays bounded.
+number of fingerprints.  A bucket with too many values, as a large family of
+similar texts gives, is dealt out again by further bits, so its work stays bounded.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from bunkhouse.session import ensure_checkpoint_dir
 
 SEED = 42
 BUCKET_VALUES = 1 << 21
+#: A bucket with so many times BUCKET_VALUES is dealt out again by so many further bits.
+OVERFULL = 8
+FURTHER_BITS = 6
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -109,11 +113,41 @@ def collisions(values: np.ndarray, spare: np.ndarray, width: int, limit: int) ->
             yield np.unique(np.sort(np.stack([first[met], owners[met]], 1), 1), axis=0)
 
 
-def _link_bucket(table: pa.Table, bits: int, max_bits: int) -> pa.Table:
+def _deal(rows: DataFrame, bits: int, radius: int) -> DataFrame:
+    """Deal ``rows`` to all buckets of ``bits`` further bits that their spare flips reach."""
+    mask = F.explode(F.lit(flips(bits, radius).astype(np.int64).tolist())).alias("mask")
+    own = F.expr(f"shiftrightunsigned(shiftleft(print, bits), {64 - bits})")
+    return rows.select("*", mask).where("bit_count(mask) <= spare").select(
+        "node",
+        "print",
+        F.shiftleft("bucket", bits).bitwiseOR(own.bitwiseXOR(F.col("mask"))).alias("bucket"),
+        (F.col("bits") + bits).alias("bits"),
+        (F.col("spare") - F.bit_count("mask")).alias("spare"),
+    )
+
+
+def _deal_evenly(nodes: DataFrame, bits: int, radius: int) -> DataFrame:
+    """Deal all nodes to buckets of ``bits`` bits, or more where a bucket would hold too many values."""
+    start = [F.lit(0).cast("long").alias("bucket"), F.lit(0).alias("bits"), F.lit(radius).alias("spare")]
+    dealt, done = _deal(nodes.select("node", "print", *start), bits, radius), None
+    while bits + FURTHER_BITS < 64:
+        balls = F.lit([sum(comb(64 - bits, i) for i in range(n + 1)) for n in range(radius + 1)])
+        values = dealt.groupBy("bucket").agg(F.sum(balls[F.col("spare")]).alias("values"))
+        full = values.where(F.col("values") > OVERFULL * BUCKET_VALUES).select("bucket").checkpoint()
+        if full.isEmpty():
+            break
+        rest = dealt.join(full, "bucket", "left_anti").select(dealt.columns)
+        done = rest if done is None else done.unionByName(rest)
+        dealt = _deal(dealt.join(full, "bucket", "left_semi"), FURTHER_BITS, radius).checkpoint()
+        bits += FURTHER_BITS
+    return dealt if done is None else done.unionByName(dealt)
+
+
+def _link_bucket(table: pa.Table, max_bits: int) -> pa.Table:
     """Verified links of one bucket, thinned to the ones that join two groups."""
     nodes = table.column("node").to_numpy()
     prints = table.column("print").to_numpy().view(np.uint64)
-    width = 64 - bits
+    width = 64 - table.column("bits")[0].as_py()
     spare = table.column("spare").to_numpy().astype(np.int64)
     low = prints & np.uint64((1 << width) - 1)
     group = list(range(len(nodes)))
@@ -148,15 +182,9 @@ def links(nodes: DataFrame, max_bits: int) -> DataFrame:
     radius = max_bits // 2
     values = nodes.count() * sum(comb(64, i) for i in range(radius + 1))
     bits = min(32, max(1, (values // BUCKET_VALUES).bit_length()))
-    masks = flips(bits, radius).astype(np.int64)
-    prefix = F.shiftrightunsigned("print", 64 - bits)
-    reached = F.transform(
-        F.lit(masks.tolist()),
-        lambda m: F.struct(prefix.bitwiseXOR(m).alias("bucket"), (F.lit(radius) - F.bit_count(m)).alias("spare")),
-    )
-    dealt = nodes.select("node", "print", F.explode(reached).alias("to")).select("node", "print", "to.*")
-    link = partial(_link_bucket, bits=bits, max_bits=max_bits)
-    return dealt.groupBy("bucket").applyInArrow(lambda table: link(table), "a long, b long")
+    link = partial(_link_bucket, max_bits=max_bits)
+    dealt = _deal_evenly(nodes, bits, radius)
+    return dealt.groupBy("bits", "bucket").applyInArrow(lambda table: link(table), "a long, b long")
 
 
 def near_duplicates(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 import xxhash
 
 from bunkhouse.llm import exact_duplicates as duplicates
+from bunkhouse.llm import simhash
 from bunkhouse.llm.exact_duplicates import decode, encode, exact_duplicates
 from bunkhouse.llm.simhash import near_duplicates
 
@@ -30,7 +32,9 @@ def _bits(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("bucket_values", [simhash.BUCKET_VALUES, 1 << 11])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, bucket_values):
+    monkeypatch.setattr(simhash, "BUCKET_VALUES", bucket_values)
     rng = np.random.default_rng(1)
     texts = list(ODD)
     for _ in range(40):
@@ -39,6 +43,10 @@ def test_near_duplicates_match_all_pairs(spark):
             words[rng.integers(0, 150)] = "new"
             texts.append(" ".join(words))
     texts += texts[:20]
+    # A family of similar texts, whose fingerprints crowd into few buckets.
+    family = rng.integers(0, 999, 400).astype(str).tolist()
+    for i in range(60):
+        texts.append(" ".join([*family[:i], "new", *family[i + 1 :]]))
     prints = [_bits(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(prints):
@@ -51,6 +59,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(group)) < len(texts) - 40
 
 
+def test_crowded_buckets_are_dealt_out_again(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET_VALUES", 1 << 11)
+    prints = np.random.default_rng(5).integers(0, 1 << 58, 300).tolist()
+    nodes = spark.createDataFrame(list(enumerate(prints)), "node long, print long")
+    dealt = simhash._deal_evenly(nodes, 4, 2).toPandas()
+    assert dealt["bits"].min() == 4 < dealt["bits"].max()
+    # A fingerprint reaches a bucket by at most two flips, and each bucket once.
+    assert not dealt.duplicated(["node", "bits", "bucket"]).any() and set(dealt["node"]) == set(range(300))
+    dealt["values"] = [sum(math.comb(64 - bits, i) for i in range(spare + 1)) for bits, spare in zip(dealt["bits"], dealt["spare"])]
+    assert dealt.groupby(["bits", "bucket"])["values"].sum().max() <= simhash.OVERFULL * simhash.BUCKET_VALUES
+
+
 def test_exact_duplicates_match_grouping(spark):
     texts = [*ODD, "a  b", "a b", "a\nb", " a b", "A b", "a b"] * 2
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]

@@ -77,3 +77,13 @@ def test_archived_pages_come_back_with_their_revisits(spark):
         assert (r["payload_bytes"], r["payload_digest"]) == (len(data), hashlib.sha256(data).hexdigest())
         assert r["payload"] is None if r["refers_to"] else bytes(r["payload"]) == data
     assert archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_archives_keep_every_payload_when_ids_repeat(spark):
+    long, other = "<p>" + "a" * 100, "<p>" + "b" * 100
+    rows = [(1, "http://a/", long), (2, "http://b/", long), (2, "http://b/", other), (None, "http://c/", long)]
+    rows += [(7, "http://d/", f"{i} {other}") for i in range(1200)] + [(8, None, "twice")] * 2
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    payloads = [(r["id"], bytes(r["payload"]).decode()) for r in found if r["record_type"] == "response"]
+    assert sorted(payloads, key=str) == sorted([(i, h) for i, _, h in rows if (i, h) != (2, long)], key=str)
+    assert [(r["id"], r["refers_to"]) for r in found if r["record_type"] == "revisit"] == [(2, 1)]
