@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bunkhouse.llm.membership import bit_map, may_hold
 from bunkhouse.llm.sending import received, send
@@ -41,7 +42,7 @@ LEAST_COUNT = 4
 LEAST_GAIN = 10.0
 DISCOUNT = 0.75
 END = np.uint64(1)
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 OWNER_TOKENS = 1 << 21
 HELD_BITS = 20
 COUNTED = "length int, key long, context long, shorter long, n long"
@@ -86,9 +87,11 @@ def _count(batches: Iterator[pa.RecordBatch], lengths: range, owner_bits: int, p
         for length, parts in held.items():
             context, shorter = (np.concatenate(x) for x in zip(*parts, strict=True))
             parts.clear()
-            order, first = groups(joined(context, shorter))
+            order, first = groups(shorter if length == 1 else joined(context, shorter))
             counts = np.diff(first, append=len(order))
-            context, shorter = context[order[first]], shorter[order[first]]
+            order = order[first]
+            context, shorter = context[order], shorter[order]
+            # Equal contexts side by side take little room in a shuffle.
             dealt = shorter if length == 1 else context
             order = np.argsort(dealt)
             cuts = np.searchsorted(dealt[order], np.arange(1, 1 << owner_bits, dtype=np.uint64) << np.uint64(64 - owner_bits))
@@ -152,14 +155,14 @@ def _next_states(counted: DataFrame, known: DataFrame, pairs: bool) -> DataFrame
     shorter = known.select(F.col("key").alias("shorter"), F.col("log_chance").alias("log_before"), "linked")
     share = F.col("n") / F.col("total")
     rows = (
-        counted.join(contexts.hint("shuffle_hash"), "context")
-        .join(shorter.hint("shuffle_hash"), "shorter")
+        counted.join(shorter, "shorter")
+        .join(contexts, "context")
         .withColumn("kept", F.col("n") * (F.log(share) - F.col("log_before") * float(np.log(10))) >= LEAST_GAIN)
         .withColumn("own", F.when(F.col("kept"), (F.col("n") - DISCOUNT) / F.col("total")).otherwise(0.0))
     )
-    left = rows.groupBy("context").agg(F.log10(1 - F.sum("own")).alias("left"))
+    left = F.log10(1 - F.sum("own").over(Window.partitionBy("context")))
     both = F.log10(F.col("own") + F.pow(F.lit(10.0), F.col("left") + F.col("log_before")))
-    return rows.join(left, "context").select(
+    return rows.withColumn("left", left).select(
         "key", "context", "n", (F.col("linked") & (F.col("kept") | ~F.lit(pairs))).alias("linked"), "left", both.alias("log_chance"),
         F.when(F.col("kept"), both - F.col("left") - F.col("log_before")).otherwise(0.0).alias("term"),
     )
@@ -305,7 +308,7 @@ def score_texts(
     single = F.max("text.n_tokens") * float(np.log10(total + different + 1))
     base = F.sum(F.coalesce("text.logs", "log", F.lit(0.0))) - single
     return (
-        scored.join(terms.hint("shuffle_hash"), "key", "left")
+        scored.join(terms, "key", "left")
         .groupBy("row")
         .agg(
             F.max("text.id").alias("id"),
