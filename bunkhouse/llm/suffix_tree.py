@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bunkhouse.llm.membership import bit_map, may_hold
-from bunkhouse.llm.sending import received, send
+from bunkhouse.llm.sending import batches_of, received, send
 from bunkhouse.llm.words import FACTOR, SpanHasher, mixed, slices, split
 from bunkhouse.session import run_dir
 
@@ -45,6 +45,7 @@ END = np.uint64(1)
 BLOCK_TOKENS = 1 << 20
 OWNER_TOKENS = 1 << 21
 HELD_BITS = 20
+BATCH_SIZE = "8m"
 COUNTED = "length int, key long, context long, shorter long, n long"
 
 
@@ -242,10 +243,10 @@ def _most_used(tree: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, counts, terms
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared, depth: int) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], shared, marks, depth: int) -> Iterator[pa.RecordBatch]:
     """One row per text, and one per sequence of it that only the table may know."""
-    held, counts, terms, marks = received(shared)
-    marks = np.frombuffer(marks, np.uint8)
+    held, counts, terms = received(shared)
+    marks = np.frombuffer(marks.value, np.uint8)
     hasher = SpanHasher()
     first = TaskContext.get().partitionId() << 40
     for batch in batches:
@@ -296,12 +297,13 @@ def score_texts(
     read.
     """
     spark = docs.sparkSession
-    tree, total, different = grow(training.select(text_column), run_dir(spark, "suffix-tree"), depth)
-    marks = bit_map(tree.select("key"), tree.count())
-    shared = send(spark, (*_most_used(tree), marks))
+    with batches_of(spark, BATCH_SIZE):
+        tree, total, different = grow(training.select(text_column), run_dir(spark, "suffix-tree"), depth)
+    marks = spark.sparkContext.broadcast(bit_map(tree.select("key"), tree.count()))
+    shared = send(spark, _most_used(tree))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
-        partial(_score, shared=shared, depth=depth),
+        partial(_score, shared=shared, marks=marks, depth=depth),
         "row long, key long, text struct<id: long, n_tokens: long, n_known: long, logs: double, more: double>",
     )
     terms = tree.select("key", "term", F.when(F.col("length") == 1, F.log10(F.col("n") + 1)).alias("log"))
