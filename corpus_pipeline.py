@@ -11,9 +11,6 @@ batches of bounded bytes, not of a fixed number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +18,7 @@ from bunkhouse.llm.exact_duplicates import exact_duplicates
 from bunkhouse.llm.jobs import TOXIC, learnable_labels, piece_columns
 from bunkhouse.llm.mixing import mix_sources
 from bunkhouse.llm.packing import pack_documents
+from bunkhouse.llm.sending import batches_of
 from bunkhouse.llm.simhash import near_duplicates
 from bunkhouse.llm.toxicity import score_toxicity
 from bunkhouse.session import run_dir
@@ -82,21 +80,6 @@ STAGES = [
 ]
 
 
-@contextmanager
-def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
-    """Hand rows to Python tasks in batches of about ``size`` while the block runs."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, size)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
-
-
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
