@@ -157,6 +157,11 @@ def load_file_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.file_reasons(_landing(spark, data_dir))
 
 
+def salvage_refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound rooms and students of loads that one or more bad records kept out."""
+    return loads.salvage(_landing(spark, data_dir), run_dir(spark, "salvage"))
+
+
 def load_listed_files(listing: DataFrame, refused_path: str) -> DataFrame:
     """Rooms and students of the loads in ``listing`` (``load_id, kind, path``).
 

@@ -11,6 +11,7 @@ rooms compares distinct ``(load_id, room)`` pairs, never a hot room key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -211,11 +212,8 @@ def accepted_rows(parsed: Landing) -> DataFrame:
     )
 
 
-def _file_faults() -> Column:
-    """All reasons that a file gives on its own; an unusable text is the only one."""
-
-    def some(rule) -> Column:
-        return F.exists("_t", lambda t: F.coalesce(rule(t), F.lit(False)))
+def _record_rules() -> dict[str, Callable[[Column], Column]]:
+    """What may be wrong with a typed record on its own, each rule by its reason."""
 
     def lacks(t: Column, field: str) -> Column:
         return landing.required(field) & ~t[f"p_{field}"]
@@ -223,16 +221,29 @@ def _file_faults() -> Column:
     def unusable(t: Column, field: str, value: str) -> Column:
         return landing.required(field) & t[f"p_{field}"] & t[value].isNull()
 
-    faults = {
-        "missing_field": some(lambda t: reduce(or_, [lacks(t, f) for f in STUDENT_FIELDS])),
-        "invalid_id": some(lambda t: unusable(t, "id", "id_value") | unusable(t, "room", "room_value")),
-        "invalid_birthday": some(lambda t: unusable(t, "birthday", "birthday_value")),
-        "missing_name": some(lambda t: unusable(t, "name", "name")),
-        "long_name": some(lambda t: trimmed_length(t["name"]) > NAME_MAX_CHARS),
-        "long_sex": some(lambda t: trimmed_length(t["sex"]) > SEX_MAX_CHARS),
+    return {
+        "missing_field": lambda t: reduce(or_, [lacks(t, f) for f in STUDENT_FIELDS]),
+        "invalid_id": lambda t: unusable(t, "id", "id_value") | unusable(t, "room", "room_value"),
+        "invalid_birthday": lambda t: unusable(t, "birthday", "birthday_value"),
+        "missing_name": lambda t: unusable(t, "name", "name"),
+        "long_name": lambda t: trimmed_length(t["name"]) > NAME_MAX_CHARS,
+        "long_sex": lambda t: trimmed_length(t["sex"]) > SEX_MAX_CHARS,
     }
-    found = F.array_compact(F.array(*[F.when(rule, F.lit(reason)) for reason, rule in faults.items()]))
-    return F.when(F.col("_file_reason").isNotNull(), F.array(F.lit("malformed"))).otherwise(found)
+
+
+def _reasons(broken: dict[str, Column]) -> Column:
+    """The reasons whose rule is broken; NULL breaks none."""
+    return F.array_compact(F.array(*[F.when(rule, F.lit(reason)) for reason, rule in broken.items()]))
+
+
+def _file_faults() -> Column:
+    """All reasons that a file gives on its own; an unusable text is the only one."""
+
+    def some(rule: Callable[[Column], Column]) -> Column:
+        return F.exists("_t", lambda t: F.coalesce(rule(t), F.lit(False)))
+
+    broken = {reason: some(rule) for reason, rule in _record_rules().items()}
+    return F.when(F.col("_file_reason").isNotNull(), F.array(F.lit("malformed"))).otherwise(_reasons(broken))
 
 
 def file_reasons(roster_files: DataFrame) -> DataFrame:
@@ -273,3 +284,47 @@ def file_reasons(roster_files: DataFrame) -> DataFrame:
         .orderBy("_arrived", "load_id", "received_at", "file_id", "reason")
         .select("load_id", "file_id", "path", F.col("received_at").cast("timestamp").alias("received_at"), "reason")
     )
+
+
+def salvage(roster_files: DataFrame, root: str) -> DataFrame:
+    """Sound rooms and students of the loads that :func:`file_reasons` lists, in the shape of :func:`accepted_rows`.
+
+    A record is sound when nothing is wrong with it on its own, no other record of
+    its table in the load has its id, and, for a student, its room is a sound
+    room of the load.  A faulty record counts as having its id.  A malformed file has no records.
+
+    Written under ``root`` are ``salvaged``, the rows returned; ``quarantine``,
+    every record left out with its reasons; and ``malformed``, the unusable files.
+    """
+    spark = roster_files.sparkSession
+    refused = file_reasons(roster_files).select("load_id").distinct()
+    judged = lambda t: F.struct(
+        t["id_value"].alias("id"), t["name"].alias("name"), t["room_value"].alias("room_id"),
+        t["birthday_value"].alias("birthday"), t["sex"].alias("sex"),
+        _reasons({reason: rule(t) for reason, rule in _record_rules().items()}).alias("reasons"),
+    )
+    files = (
+        landing.typed_files(roster_files.join(refused, "load_id", "left_semi"))
+        .select(
+            "load_id", "file_id", "path", F.col("kind").alias("table_name"),
+            F.when(F.col("_file_reason").isNull(), F.transform("_t", judged)).alias("records"),
+        )
+        .checkpoint()
+    )
+    files.where("records is null").select("load_id", "file_id", "path").write.parquet(f"{root}/malformed")
+    rows = files.where("records is not null").select("load_id", "file_id", "table_name", F.inline("records"))
+    shared = rows.groupBy("load_id", "table_name", "id").count().where("count > 1").withColumnRenamed("count", "same_id")
+    alone = rows.join(shared, ["load_id", "table_name", "id"], "left").withColumn(
+        "reasons", F.concat("reasons", _reasons({"repeated_id": F.col("same_id").isNotNull()}))
+    )
+    rooms = alone.where("table_name = 'rooms' and size(reasons) = 0")
+    rooms = rooms.select("load_id", F.col("id").alias("room_id"), F.lit(True).alias("is_sound"))
+    homeless = (F.col("table_name") == "students") & F.col("room_id").isNotNull() & F.col("is_sound").isNull()
+    decided = alone.join(rooms, ["load_id", "room_id"], "left").select(
+        "load_id", "file_id", "table_name", "id", "name", "room_id", "birthday", "sex",
+        F.concat("reasons", _reasons({"unknown_room": homeless})).alias("reasons"),
+    )
+    decided = decided.checkpoint()
+    decided.where("size(reasons) > 0").write.parquet(f"{root}/quarantine")
+    decided.where("size(reasons) = 0").drop("file_id", "reasons").write.parquet(f"{root}/salvaged")
+    return spark.read.parquet(f"{root}/salvaged")

@@ -6,6 +6,7 @@ Every file body below is invented for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from hypothesis import given, settings
@@ -241,3 +242,43 @@ def test_refused_files_are_those_with_reasons_of_their_own(spark, data_root):
     refused = landing.rejected_files(files).select("file_id")
     assert refused.count() > 0
     assert refused.exceptAll(named).count() == 0 and named.exceptAll(refused).count() == 0
+
+
+def test_sound_records_of_refused_loads_are_salvaged(spark, scratch):
+    born = "2000-02-29T00:00:00.000000"
+    student = lambda i, room, **more: {"id": i, "name": f"S{i}", "room": room, "birthday": born, "sex": "F", **more}
+    rooms = [{"id": 1, "name": "A"}, {"id": 2, "name": None}, {"id": 3, "name": "C"}, {"id": 3, "name": "D"}, {"id": 4}]
+    students = [
+        student(10, 1), student(11, 2), student(12, 9), student(13, 1, birthday="2001-02-29T00:00:00.0"),
+        student(14, 1, sex="MF"), student("x", 1), student(15, 1), student(1, 1, sex=None), student(16, 3),
+    ]
+    files = _files(
+        spark,
+        [
+            (1, "rooms", "json", json.dumps(rooms)),
+            (1, "students", "json", json.dumps(students)),
+            (1, "students", "json", json.dumps([student(15, 1, name="")])),
+            (1, "students", "json", "[{"),
+            # The same ids in other loads: one refused for a repeated id alone, one accepted.
+            (2, "rooms", "xml", "<r><room><id>1</id><name>B</name></room></r>"),
+            (2, "students", "xml", GOOD_STUDENTS_XML.replace("<room>3<", "<room>1<")),
+            (2, "students", "xml", GOOD_STUDENTS_XML.replace("<room>3<", "<room>1<")),
+            (3, "rooms", "json", GOOD_ROOMS_JSON.replace("2", "20")),
+        ],
+    )
+    found = loads.salvage(files, scratch)
+    day = dt.date(2000, 2, 29)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "rooms", 1, "A", None, None, None),
+        (1, "students", 1, "S1", 1, day, None),
+        (1, "students", 10, "S10", 1, day, "F"),
+        (2, "rooms", 1, "B", None, None, None),
+    ]
+    left_out = spark.read.parquet(f"{scratch}/quarantine").where("load_id = 1")
+    assert sorted((r["table_name"], r["id"] or 0, *r["reasons"]) for r in left_out.collect()) == [
+        ("rooms", 2, "missing_name"), ("rooms", 3, "repeated_id"), ("rooms", 3, "repeated_id"), ("rooms", 4, "missing_field"),
+        ("students", 0, "invalid_id"), ("students", 11, "unknown_room"), ("students", 12, "unknown_room"),
+        ("students", 13, "invalid_birthday"), ("students", 14, "long_sex"), ("students", 15, "repeated_id"),
+        ("students", 15, "repeated_id"), ("students", 16, "unknown_room"),
+    ]
+    assert [r["file_id"] for r in spark.read.parquet(f"{scratch}/malformed").collect()] == [4]
