@@ -90,11 +90,13 @@ def mix_sources(
             rows.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
             .withColumn("__block", F.pmod(F.xxhash64(id_column, F.lit(seed)), F.col("__blocks")))
             .withColumn("__order", order)
+            # Before the window, which then needs no other partitioning.
+            .join(blocks, ["__no", "__block"])
         )
         by_size = F.when(F.col("__block") % 2 == 0, F.col("size")).otherwise(-F.col("size"))
         place = F.when(F.col("__order") == 0, by_size).otherwise(F.xxhash64(id_column, "__order"))
         within = Window.partitionBy("__no", "__order", "__block").orderBy(place, id_column, "__tie")
-        return placed.withColumn("__rank", F.row_number().over(within)).join(blocks, ["__no", "__block"])
+        return placed.withColumn("__rank", F.row_number().over(within))
 
     blocks = (
         facts.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("__name")))
