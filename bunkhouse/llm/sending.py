@@ -1,7 +1,8 @@
 """Send models and rows to tasks.
 
-Workers need not have this package.  Spark pickles what it broadcasts by reference to its classes.  Here the value is
-pickled together with its classes first and broadcast as bytes.
+Workers need not have this package.  Spark pickles what it broadcasts by reference
+to its classes; here the value is pickled together with its classes first and
+broadcast as bytes.
 """
 
 from __future__ import annotations
