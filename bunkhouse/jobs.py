@@ -21,7 +21,7 @@ from bunkhouse.plans import appends, batches, history, layouts, loads, refresh,
 from bunkhouse.schema import STUDENT_FIELDS
 from bunkhouse.session import ensure_checkpoint_dir, run_dir
 from bunkhouse.sources import feeds, files, jdbc, landing
-from bunkhouse.streaming import deliveries
+from bunkhouse.streaming import deliveries, room_reports
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -377,6 +377,21 @@ def stream_student_batches(
     return results.appended()
 
 
+def live_room_reports(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The four reports after the last student batch, published anew after each one.
+
+    A restart on the same ``store_root`` (default: a fresh run folder) goes on behind
+    the last applied batch.
+    """
+    rooms, students = _feeds(spark, data_dir)
+    root = store_root or run_dir(spark, "live_reports")
+    live = room_reports.LiveReports(spark, root, feeds.conform_students(students), rooms, as_of)
+    room_reports.keep_reports(live, f"{data_dir.rstrip('/')}/student_batches.parquet")
+    return live.reports()
+
+
 def room_counts_after_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms, students = _feeds(spark, data_dir)
     statuses = batches.batch_statuses(feeds.student_batches(spark, data_dir), students, rooms)

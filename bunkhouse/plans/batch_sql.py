@@ -8,7 +8,7 @@ Tests run them with DuckDB over ``student_batches``, ``student_feed`` and
 ``room_feed`` and compare results.
 """
 
-from bunkhouse.operators.report_sql import BIRTHDAY_DATE_SQL, ROOM_STUDENT_COUNTS_SQL
+from bunkhouse.operators.report_sql import ALL_REPORTS_SQL, BIRTHDAY_DATE_SQL, ROOM_STUDENT_COUNTS_SQL
 
 BATCH_STATUSES_SQL = f"""WITH rows AS (
   SELECT batch_id, received_at, id, name, room, birthday, sex, count(*) AS copies
@@ -95,6 +95,15 @@ UNION ALL
 SELECT id, name, room, {BIRTHDAY_DATE_SQL}, sex, NULL FROM student_feed
 WHERE id IS NULL OR id NOT IN (SELECT id FROM valid)"""
 
+# The reports' statement over the merged students, their dates written as birthday text again.
+LIVE_ROOM_REPORTS_SQL = (
+    f"""WITH student_feed AS (
+  SELECT id, name, room_id AS room, strftime(birthday, '%Y-%m-%dT00:00:00.0') AS birthday, sex
+  FROM ({MERGE_STUDENT_BATCHES_SQL})
+), """
+    + ALL_REPORTS_SQL.removeprefix("WITH ")
+)
+
 ROOM_OCCUPANCY_HISTORY_SQL = f"""WITH joined AS (
   SELECT s.batch_id, s.id, r.name, lower(strip_accents(r.name)) AS grp
   FROM (

@@ -42,6 +42,7 @@ CASES = {
     "stream_student_batches": (jobs.stream_student_batches, batch_sql.STREAM_STUDENT_BATCHES_SQL),
     "quarantine_reasons": (jobs.quarantine_reasons, batch_sql.QUARANTINE_REASONS_SQL),
     "merge_student_batches": (jobs.merge_student_batches, batch_sql.MERGE_STUDENT_BATCHES_SQL),
+    "live_room_reports": (jobs.live_room_reports, batch_sql.LIVE_ROOM_REPORTS_SQL),
     "room_occupancy_history": (jobs.room_occupancy_history, batch_sql.ROOM_OCCUPANCY_HISTORY_SQL),
     "publish_clean_roster": (jobs.publish_clean_roster, roster_sql.CLEAN_ROSTER_SQL),
     "student_history": (jobs.student_history, roster_sql.STUDENT_HISTORY_SQL),
