@@ -294,14 +294,23 @@ def score_texts(
 
     NULL and blank texts have the end only.  Repeated rows are scored each.
     Without training texts there is one chance for all tokens, which is 1.  Other columns are not
-    read.
+    read.  The scores are stored in the session's shared folder, so that texts reach
+    tasks in batches of bounded size whatever the caller does with the result.
     """
     spark = docs.sparkSession
+    folder = run_dir(spark, "suffix-tree")
     with batches_of(spark, BATCH_SIZE):
-        tree, total, different = grow(training.select(text_column), run_dir(spark, "suffix-tree"), depth)
+        tree, total, different = grow(training.select(text_column), folder, depth)
+        rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+        _scores(rows, tree, total, different, depth).write.parquet(f"{folder}/scores")
+    return spark.read.parquet(f"{folder}/scores")
+
+
+def _scores(rows: DataFrame, tree: DataFrame, total: int, different: int, depth: int) -> DataFrame:
+    """The columns of :func:`score_texts` for ``id`` and ``text`` of each row."""
+    spark = rows.sparkSession
     marks = spark.sparkContext.broadcast(bit_map(tree.select("key"), tree.count()))
     shared = send(spark, _most_used(tree))
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = rows.mapInArrow(
         partial(_score, shared=shared, marks=marks, depth=depth),
         "row long, key long, text struct<id: long, n_tokens: long, n_known: long, logs: double, more: double>",
