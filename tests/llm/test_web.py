@@ -58,6 +58,7 @@ def test_longest_fitting_rule_decides(spark):
     assert found == want
     assert filter_urls(many, rules).where("rule is not null").count() == 0
     assert filter_urls(pages, []).where("verdict = 'allow'").count() == len(want)
+    assert filter_urls(pages.limit(0), rules).count() == 0
 
 
 def test_cascade_tells_many_listed_keys(spark):
