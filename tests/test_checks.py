@@ -7,6 +7,7 @@ import collections
 import pytest
 
 from bunkhouse.operators import checks
+from bunkhouse.session import SMALL_TASKS, settings
 
 LONG = "x" * 256
 EXACT = "y" * 255
@@ -104,3 +105,14 @@ def test_flagged_rows_count_each_row_once(feeds):
     rooms, students = checks.flag_violating_rows(*feeds)
     assert rooms.where("violates").count() == 8
     assert students.where("violates").count() == 7
+
+
+@pytest.fixture()
+def plan_of(spark):
+    """The physical plan of a query whose tables are too large to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_students_are_not_sorted_to_find_their_rooms(feeds, plan_of):
+    assert "SortMergeJoin" not in plan_of(checks.check_foreign_key(*feeds))
