@@ -116,3 +116,18 @@ def plan_of(spark):
 
 def test_students_are_not_sorted_to_find_their_rooms(feeds, plan_of):
     assert "SortMergeJoin" not in plan_of(checks.check_foreign_key(*feeds))
+
+
+def test_repeated_ids_are_counted_in_small_tasks(spark, feeds, monkeypatch):
+    seen = []
+    compute = type(feeds[0]).checkpoint
+
+    def checkpoint(df, *args):
+        seen.append({name: spark.conf.get(name) for name in SMALL_TASKS})
+        return compute(df, *args)
+
+    monkeypatch.setattr(type(feeds[0]), "checkpoint", checkpoint)
+    before = {name: spark.conf.get(name) for name in SMALL_TASKS}
+    assert {tuple(r) for r in checks.duplicate_ids(feeds[0]).collect()} == {(1, 2), (2, 2)}
+    assert seen == [SMALL_TASKS]
+    assert {name: spark.conf.get(name) for name in SMALL_TASKS} == before
