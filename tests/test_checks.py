@@ -131,3 +131,7 @@ def test_repeated_ids_are_counted_in_small_tasks(spark, feeds, monkeypatch):
     assert {tuple(r) for r in checks.duplicate_ids(feeds[0]).collect()} == {(1, 2), (2, 2)}
     assert seen == [SMALL_TASKS]
     assert {name: spark.conf.get(name) for name in SMALL_TASKS} == before
+
+
+def test_violations_are_summed_up_without_sorting_rows(feeds, plan_of):
+    assert "SortMergeJoin" not in plan_of(checks.violation_summary(checks.constraint_violations(*feeds)))
