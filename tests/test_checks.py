@@ -135,3 +135,8 @@ def test_repeated_ids_are_counted_in_small_tasks(spark, feeds, monkeypatch):
 
 def test_violations_are_summed_up_without_sorting_rows(feeds, plan_of):
     assert "SortMergeJoin" not in plan_of(checks.violation_summary(checks.constraint_violations(*feeds)))
+
+
+def test_rows_are_flagged_without_sorting_them(feeds, plan_of):
+    for flagged in checks.flag_violating_rows(*feeds):
+        assert "SortMergeJoin" not in plan_of(flagged)
