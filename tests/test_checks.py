@@ -8,6 +8,7 @@ import pytest
 
 from bunkhouse.operators import checks
 from bunkhouse.session import SMALL_TASKS, settings
+from bunkhouse.sources.feeds import join_rooms_students
 
 LONG = "x" * 256
 EXACT = "y" * 255
@@ -140,3 +141,7 @@ def test_violations_are_summed_up_without_sorting_rows(feeds, plan_of):
 def test_rows_are_flagged_without_sorting_them(feeds, plan_of):
     for flagged in checks.flag_violating_rows(*feeds):
         assert "SortMergeJoin" not in plan_of(flagged)
+
+
+def test_students_are_not_sorted_to_join_their_rooms(feeds, plan_of):
+    assert "SortMergeJoin" not in plan_of(join_rooms_students(*feeds))
