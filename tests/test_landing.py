@@ -282,3 +282,19 @@ def test_sound_records_of_refused_loads_are_salvaged(spark, scratch):
         ("students", 15, "repeated_id"), ("students", 16, "unknown_room"),
     ]
     assert [r["file_id"] for r in spark.read.parquet(f"{scratch}/malformed").collect()] == [4]
+
+
+def test_records_of_many_xml_files_are_not_held_as_objects():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    body = "<rooms>" + "<room><id>1</id><name>Cedar</name></room>" * 100 + "</rooms>"
+    read = landing._xml_elements().func
+    bodies = pa.array([body] * 300)
+    tracemalloc.start()
+    found = read(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 300 and len(found[299]) == 100
+    assert peak < 2_000_000
