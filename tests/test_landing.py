@@ -298,3 +298,16 @@ def test_records_of_many_xml_files_are_not_held_as_objects():
     tracemalloc.stop()
     assert len(found) == 300 and len(found[299]) == 100
     assert peak < 2_000_000
+
+
+def test_files_go_to_python_by_their_size(spark, monkeypatch):
+    sizes = []
+    parse = type(spark.range(0)).checkpoint
+
+    def checkpoint(df, *args):
+        sizes.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return parse(df, *args)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    loads.parse_landing(spark.createDataFrame([(1, 1, "rooms", "xml", "a.xml", T0, GOOD_ROOMS_XML)], SCHEMA))
+    assert sizes == ["8m"]
