@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from bunkhouse.operators import checks
 from bunkhouse.session import SMALL_TASKS, settings
@@ -134,6 +135,15 @@ def test_repeated_ids_are_counted_in_small_tasks(spark, feeds, monkeypatch):
     assert {name: spark.conf.get(name) for name in SMALL_TASKS} == before
 
 
+def test_small_tasks_do_not_depend_on_the_shuffle_partitions_of_the_session(spark):
+    students = spark.range(200_000).selectExpr("id div 2 as id")
+    few = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with settings(spark, few):
+        repeated = checks.duplicate_ids(students)
+    assert repeated.count() == 100_000
+    assert repeated.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_violations_are_summed_up_without_sorting_rows(feeds, plan_of):
     assert "SortMergeJoin" not in plan_of(checks.violation_summary(checks.constraint_violations(*feeds)))
 
