@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bunkhouse.llm import toxicity
 from bunkhouse.llm.mixing import mix_sources, targets
 from bunkhouse.llm.packing import WordEncoder, best_fit, pack_documents
 from bunkhouse.llm.quality import judge_quality
@@ -127,6 +128,20 @@ def test_toxic_words_are_learnt(spark, docs):
     assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('word ', id) as text")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 10 = 9, null, int(doc_id % 2)) as toxic")
+    train, learnt = toxicity.train, []
+
+    def seen(labelled, threshold):
+        learnt.extend(r["text"] for r in labelled.collect())
+        return train(labelled.limit(0), threshold)
+
+    monkeypatch.setattr(toxicity, "train", seen)
+    score_toxicity(docs, labels)
+    assert sorted(learnt) == sorted(f"word {i}" for i in range(20_000) if i % 10 != 9)
+
+
 def test_quality_counts_and_outliers(spark, docs):
     junk = docs.where("doc_id in (20, 21)").withColumn("text", F.regexp_replace("text", " ", "### "))
     rows = judge_quality(docs.where("doc_id not in (20, 21)").union(junk)).collect()
